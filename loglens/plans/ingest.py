@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import parsing as P
 from loglens.operators import cleaning as C
-from loglens.operators import geo, quality
+from loglens.operators import crawler, geo, quality
 from loglens.operators.reports import daily_city_video_visits, filter_day_content, top_videos_per_city
 from loglens.plans import jobs
 from loglens.plans.resumable import resumable_raw_ingest
@@ -203,3 +203,9 @@ def tsv_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def mobile_hit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.mobile_hit_share(T.raw_log(spark, data_dir))
 
+
+
+def crawler_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every busy or labelled client address as crawler or person,
+    learning from the hand-labelled clients."""
+    return crawler.crawler_classifier(T.raw_log(spark, data_dir), T.client_flags(spark, data_dir))
