@@ -51,9 +51,11 @@ def col_of(c: Column | str) -> Column:
 def split_tokens(line: Column | str, sep: str = " ") -> Column:
     """Split on one literal separator character, keeping empty tokens.
 
-    A null line behaves like an empty one (a single empty token).
+    A null line behaves like an empty one (a single empty token). Space
+    and tab are passed as themselves, which the JVM splits without a
+    regular-expression engine; other characters are escaped.
     """
-    pattern = "\t" if sep == "\t" else "[" + sep + "]"
+    pattern = sep if sep in (" ", "\t") else "\\" + sep
     return F.split(F.coalesce(col_of(line), F.lit("")), pattern, -1)
 
 
@@ -92,7 +94,10 @@ def strip_quotes(text: Column) -> Column:
 
 def bracketed(text: Column) -> Column:
     """Text between the first '[' and the last ']', or '' when absent."""
-    return F.regexp_extract(text, r"^[^\[]*\[(.*)\][^\]]*$", 1)
+    start = F.instr(text, "[")
+    end = F.length(text) - F.instr(F.reverse(text), "]") + 1
+    ok = (start > 0) & (F.instr(F.reverse(text), "]") > 0) & (end > start)
+    return F.when(ok, F.substring(text, start + 1, end - start - 1)).otherwise(F.lit(""))
 
 
 def log_instant_seconds(raw_time: Column) -> Column:
@@ -110,7 +115,9 @@ def render_local_time(epoch_seconds: Column, tz: str = DEFAULT_TZ) -> Column:
     ``tz``, independent of the session zone."""
     utc_wall = F.timestamp_add("SECOND", epoch_seconds, F.expr(_EPOCH_NTZ))
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
-    return F.date_format(local, OUTPUT_TIME_PATTERN)
+    # A zone-less timestamp cast to text is rendered as yyyy-MM-dd HH:mm:ss
+    # without passing through the session zone (whole seconds only).
+    return local.cast("string")
 
 
 def normalize_log_time(raw_time: Column, tz: str = DEFAULT_TZ) -> Column:
@@ -139,26 +146,58 @@ def classify_url(url: Column, site_prefix: str = DEFAULT_SITE_PREFIX) -> tuple[C
     segment and the id the second, which must be a signed 64-bit decimal
     (otherwise the id is null and the URL invalid). Fewer segments or no
     prefix give ('', 0), which is valid.
+
+    This single-expression form suits small selects; frames with many rows
+    should use :func:`with_url_classes`, which evaluates the path once.
     """
     path = content_path(url, site_prefix)
     segs = F.split(path, "/", -1)
-    has_two = path.isNotNull() & (F.size(segs) >= 2)
-    cms_type = F.when(has_two, F.get(segs, 0)).otherwise(F.lit(""))
-    parsed = signed_long(F.get(segs, 1))
+    return _classes(path.isNotNull() & (F.size(segs) >= 2), F.get(segs, 0), F.get(segs, 1))
+
+
+def _classes(has_two: Column, first: Column, second: Column) -> tuple[Column, Column, Column]:
+    parsed = signed_long(second)
+    cms_type = F.when(has_two, first).otherwise(F.lit(""))
     cms_id = F.when(has_two, parsed).otherwise(F.lit(0).cast("bigint"))
     valid = F.when(has_two, parsed.isNotNull()).otherwise(F.lit(True))
     return cms_type, cms_id, valid
 
 
+def with_url_classes(df, url_col: str = "url", site_prefix: str = DEFAULT_SITE_PREFIX, prefix: str = ""):
+    """Add ``cms_type``, ``cms_id`` and ``url_valid`` (see
+    :func:`classify_url`) with the path split evaluated once per row.
+
+    The path and its segments are separate projection steps, which the
+    optimizer keeps apart because later steps use them several times.
+    """
+    segs, count = f"_{prefix}segs", f"_{prefix}nsegs"
+    first, second = f"_{prefix}seg1", f"_{prefix}seg2"
+    staged = (
+        df.withColumn(segs, F.split(content_path(F.col(url_col), site_prefix), "/", -1))
+        .withColumns({first: F.get(F.col(segs), 0), second: F.get(F.col(segs), 1), count: F.size(F.col(segs))})
+        .withColumn(second, signed_long(F.col(second)))
+    )
+    has_two = F.coalesce(F.col(count) >= 2, F.lit(False))
+    out = staged.withColumns(
+        {
+            prefix + "cms_type": F.when(has_two, F.col(first)).otherwise(F.lit("")),
+            prefix + "cms_id": F.when(has_two, F.col(second)).otherwise(F.lit(0).cast("bigint")),
+            prefix + "url_valid": F.when(has_two, F.col(second).isNotNull()).otherwise(F.lit(True)),
+        }
+    )
+    return out.drop(segs, count, first, second)
+
+
 def ip_to_number(ip: Column) -> Column:
     """Dotted IPv4 text as an unsigned 32-bit number in a BIGINT.
 
     Exactly four dot-separated decimals, each 0-255, else null (IPv6,
     malformed text, '-').
     """
-    parts = [F.regexp_extract(ip, _DOTTED_QUAD, i).try_cast("bigint") for i in range(1, 5)]
-    ok = ip.rlike(_DOTTED_QUAD)
-    for p in parts:
-        ok = ok & p.isNotNull() & (p <= 255)
-    num = (parts[0] * 16777216) + (parts[1] * 65536) + (parts[2] * 256) + parts[3]
-    return F.when(F.coalesce(ok, F.lit(False)), num)
+    parts = F.split(ip, "\\.", -1)
+    nums = [F.get(parts, i).try_cast("bigint") for i in range(4)]
+    ok = F.coalesce(ip.rlike(_DOTTED_QUAD), F.lit(False))
+    for n in nums:
+        ok = ok & F.coalesce(n <= 255, F.lit(False))
+    num = (nums[0] * 16777216) + (nums[1] * 65536) + (nums[2] * 256) + nums[3]
+    return F.when(ok, num)

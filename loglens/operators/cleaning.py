@@ -79,6 +79,22 @@ def classify_content_url(df: DataFrame, site_prefix: str = P.DEFAULT_SITE_PREFIX
     return df.withColumns({"cms_type": cms_type, "cms_id": cms_id, "url_valid": valid})
 
 
+def fence(df: DataFrame, keep: list[str], computed: list[str]) -> DataFrame:
+    """Select ``keep`` and ``computed`` so that later filters on the
+    computed columns are applied to their values, not to copies of the
+    expressions.
+
+    The optimizer pushes a filter below a projection by substituting the
+    projected expressions into it, which would parse every line once in the
+    filter and again in the projection. Columns produced by a generator
+    are not substituted, so the parsed fields are passed through an inline
+    of a one-element array: the parse runs once per row, and the filter
+    stays directly above it.
+    """
+    packed = F.inline(F.array(F.struct(*[F.col(c) for c in computed])))
+    return df.select(*keep, packed)
+
+
 def assess_raw_lines(
     raw: DataFrame,
     site_prefix: str = P.DEFAULT_SITE_PREFIX,
@@ -87,40 +103,37 @@ def assess_raw_lines(
 ) -> DataFrame:
     """Parse every raw line and give it a ``status``.
 
-    Keeps the input columns and adds ``url, traffic_text, ip, time, day,
-    cms_type, cms_id, traffic`` (typed) and ``status``. Only the status of
-    a row decides whether its parsed fields are meaningful.
+    Keeps the input columns and adds ``url, traffic_text, ip, time,
+    cms_type, cms_id, traffic, status, day``. Only the status of a row
+    decides whether its parsed fields are meaningful. The line is split
+    once; each later step reads the previous step's columns, so no
+    expression is evaluated twice per row.
     """
-    toks = _raw_tokens("line")
     t3, t4 = P.RAW_TIME_TOKENS
-    url = P.strip_quotes(P.token(toks, P.RAW_URL_TOKEN))
-    cms_type, cms_id, url_valid = P.classify_url(url, site_prefix)
-    traffic_text = P.token(toks, P.RAW_BYTES_TOKEN)
-    traffic = P.signed_long(traffic_text)
-    time = P.normalize_log_time(F.concat_ws(" ", P.token(toks, t3), P.token(toks, t4)), tz)
-    long_enough = F.size(toks) >= P.RAW_MIN_TOKENS
+    tok = F.col("_tok")
+    staged = raw.withColumn("_tok", _raw_tokens("line")).withColumns(
+        {
+            "_ntok": F.size(tok),
+            "_ref": P.token(tok, P.RAW_URL_TOKEN),
+            "url": P.strip_quotes(P.token(tok, P.RAW_URL_TOKEN)),
+            "traffic_text": P.token(tok, P.RAW_BYTES_TOKEN),
+            "ip": P.token(tok, P.RAW_IP_TOKEN),
+            "_raw_time": F.concat_ws(" ", P.token(tok, t3), P.token(tok, t4)),
+        }
+    )
+    staged = P.with_url_classes(staged, "url", site_prefix).withColumns(
+        {"time": P.normalize_log_time(F.col("_raw_time"), tz), "traffic": P.signed_long(F.col("traffic_text"))}
+    )
     status = (
-        F.when(~long_enough, F.lit(P.SHORT_LINE))
-        .when(~P.contains_any(P.token(toks, P.RAW_URL_TOKEN), keywords), F.lit(DROPPED))
-        .when(traffic.isNull(), F.lit(P.BAD_TRAFFIC))
-        .when(~url_valid, F.lit(P.BAD_CMS_ID))
+        F.when(F.col("_ntok") < P.RAW_MIN_TOKENS, F.lit(P.SHORT_LINE))
+        .when(~P.contains_any(F.col("_ref"), keywords), F.lit(DROPPED))
+        .when(F.col("traffic").isNull(), F.lit(P.BAD_TRAFFIC))
+        .when(~F.col("url_valid"), F.lit(P.BAD_CMS_ID))
         .otherwise(F.lit(CLEAN))
     )
-    return (
-        raw.withColumns(
-            {
-                "url": url,
-                "traffic_text": traffic_text,
-                "ip": P.token(toks, P.RAW_IP_TOKEN),
-                "time": time,
-                "cms_type": cms_type,
-                "cms_id": cms_id,
-                "traffic": traffic,
-                "status": status,
-            }
-        )
-        .withColumn("day", P.day_of(F.col("time")))
-    )
+    out = staged.withColumns({"status": status, "day": P.day_of(F.col("time"))})
+    parsed = ["url", "traffic_text", "ip", "time", "cms_type", "cms_id", "traffic", "status", "day"]
+    return fence(out, raw.columns, parsed)
 
 
 def assess_formatted_lines(tsv: DataFrame, site_prefix: str = P.DEFAULT_SITE_PREFIX) -> DataFrame:
@@ -129,32 +142,31 @@ def assess_formatted_lines(tsv: DataFrame, site_prefix: str = P.DEFAULT_SITE_PRE
     Fields after the fourth are ignored; ``time`` is copied unchanged and
     ``day`` derived from it without validation.
     """
-    fields = P.split_tokens("line", "\t")
-    t, u, tr, ip = (P.token(fields, i) for i in range(4))
-    cms_type, cms_id, url_valid = P.classify_url(u, site_prefix)
-    traffic = P.signed_long(tr)
-    missing = F.size(fields) < 4
-    for f in (t, u, tr, ip):
-        missing = missing | F.coalesce(f == "", F.lit(True))
+    f = F.col("_f")
+    staged = tsv.withColumn("_f", P.split_tokens("line", "\t")).withColumns(
+        {
+            "_nf": F.size(f),
+            "time": P.token(f, 0),
+            "url": P.token(f, 1),
+            "traffic_text": P.token(f, 2),
+            "ip": P.token(f, 3),
+        }
+    )
+    staged = P.with_url_classes(staged, "url", site_prefix).withColumn(
+        "traffic", P.signed_long(F.col("traffic_text"))
+    )
+    missing = F.col("_nf") < 4
+    for c in ("time", "url", "traffic_text", "ip"):
+        missing = missing | F.coalesce(F.col(c) == "", F.lit(True))
     status = (
         F.when(missing, F.lit(P.MISSING_FIELD))
-        .when(traffic.isNull(), F.lit(P.BAD_TRAFFIC))
-        .when(~url_valid, F.lit(P.BAD_CMS_ID))
+        .when(F.col("traffic").isNull(), F.lit(P.BAD_TRAFFIC))
+        .when(~F.col("url_valid"), F.lit(P.BAD_CMS_ID))
         .otherwise(F.lit(CLEAN))
     )
-    return tsv.withColumns(
-        {
-            "time": t,
-            "url": u,
-            "traffic_text": tr,
-            "ip": ip,
-            "cms_type": cms_type,
-            "cms_id": cms_id,
-            "traffic": traffic,
-            "status": status,
-            "day": P.day_of(t),
-        }
-    )
+    out = staged.withColumns({"status": status, "day": P.day_of(F.col("time"))})
+    parsed = ["time", "url", "traffic_text", "ip", "cms_type", "cms_id", "traffic", "status", "day"]
+    return fence(out, tsv.columns, parsed)
 
 
 def accepted_rows(assessed: DataFrame, ranges: DataFrame, default_city: str = "unknown", **join_opts) -> DataFrame:
