@@ -171,11 +171,11 @@ def resume_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest raw lines in hourly arrival batches, stop halfway, resume,
     and return the resulting clean log."""
     out = new_folder(spark, "resumable")
-    raw = T.raw_log(spark, data_dir)
+    raw = T.read_table(spark, data_dir, "access_raw")
     ranges = T.ip_ranges(spark, data_dir)
     first = resumable_raw_ingest(spark, raw, ranges, out, stop_after_fraction=0.5)
     second = resumable_raw_ingest(spark, raw, ranges, out)
-    if first.pending != second.done:
+    if first.pending != second.ran:
         raise RuntimeError("resumed run did not pick up where the first one stopped")
     return files.scan_clean_log(spark, f"{out}/clean")
 

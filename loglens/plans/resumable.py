@@ -30,7 +30,10 @@ from loglens.operators.geo import assert_disjoint_ranges, enrich_ip_city, fits_b
 
 @dataclass
 class IngestProgress:
+    """Batches recorded as done, batches this run wrote, batches left."""
+
     done: list[str]
+    ran: list[str]
     pending: list[str]
 
 
@@ -43,6 +46,13 @@ def _batch_name(hour_start: int) -> str:
     return time.strftime("%Y%m%d%H", time.gmtime(hour_start))
 
 
+def _batch_name_col(ts_col: str = "received_at") -> F.Column:
+    """``yyyyMMddHH`` of the UTC hour of a timestamp, independent of the
+    session zone."""
+    wall = F.timestamp_add("SECOND", _hour_start(ts_col), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    return F.regexp_replace(F.substring(wall.cast("string"), 1, 13), "[- ]", "")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,13 +80,19 @@ def resumable_raw_ingest(
     tz: str = P.DEFAULT_TZ,
     max_batches: int | None = None,
     stop_after_fraction: float | None = None,
+    batches_per_commit: int = 24,
 ) -> IngestProgress:
     """Clean raw lines batch by batch into ``out/clean`` and
     ``out/quarantine``, recording progress in ``out/progress``.
 
-    ``max_batches`` (or ``stop_after_fraction`` of the pending batches)
-    stops the run early, as an interrupted run would; calling again with
-    the same ``out`` resumes after the last recorded batch.
+    Batches are taken in arrival order. Up to ``batches_per_commit``
+    consecutive batches are written by one Spark job (each still into its
+    own sub-partitions) and then recorded one by one; a crash before the
+    records are written only means those batches are rewritten, in place,
+    on restart. ``max_batches`` (or ``stop_after_fraction`` of the pending
+    batches) stops the run after that many batches, as an interrupted run
+    would; calling again with the same ``out`` resumes after the last
+    recorded batch.
     """
     assert_disjoint_ranges(ranges)
     use_broadcast = fits_broadcast(ranges)
@@ -84,34 +100,44 @@ def resumable_raw_ingest(
     done = _recorded_batches(spark, progress)
     hours = sorted(r.h for r in raw.select(_hour_start().alias("h")).distinct().collect() if r.h is not None)
     pending_hours = [h for h in hours if _batch_name(h) not in done]
-    pending = [_batch_name(h) for h in pending_hours]
-    limit = len(pending)
+    limit = len(pending_hours)
     if stop_after_fraction is not None:
-        limit = int(len(pending) * stop_after_fraction)
+        limit = int(limit * stop_after_fraction)
     if max_batches is not None:
         limit = min(limit, max_batches)
-    ran = []
-    for h, b in zip(pending_hours[:limit], pending[:limit]):
-        arrived = (F.col("received_at") >= F.timestamp_seconds(F.lit(h))) & (
-            F.col("received_at") < F.timestamp_seconds(F.lit(h + 3600))
+    todo = pending_hours[:limit]
+    ran: list[str] = []
+    for g in range(0, len(todo), max(1, batches_per_commit)):
+        group = todo[g : g + max(1, batches_per_commit)]
+        arrived = (F.col("received_at") >= F.timestamp_seconds(F.lit(group[0]))) & (
+            F.col("received_at") < F.timestamp_seconds(F.lit(group[-1] + 3600))
         )
-        part = raw.where(arrived).withColumn("ingest_batch", F.lit(b))
+        names = [_batch_name(h) for h in group]
+        part = raw.where(arrived).withColumn("ingest_batch", _batch_name_col()).where(F.col("ingest_batch").isin(names))
         assessed = C.assess_raw_lines(part, site_prefix, tz)
-        good = enrich_ip_city(assessed.where(F.col("status") == C.CLEAN), ranges, broadcast=use_broadcast)
-        (
-            good.select(*schemas.CLEAN_COLUMNS, "ingest_batch")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "ingest_batch")
-            .parquet(f"{out}/clean")
-        )
-        rejects = C.rejected_rows(assessed).withColumn("ingest_batch", F.lit(b))
-        (
-            rejects.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_batch")
-            .parquet(f"{out}/quarantine")
-        )
-        _record_batch(spark, progress, b)
-        ran.append(b)
-    return IngestProgress(done=sorted(done | set(ran)), pending=pending[limit:])
+        located = enrich_ip_city(assessed, ranges, broadcast=use_broadcast).persist()
+        try:
+            (
+                located.where(F.col("status") == C.CLEAN)
+                .select(*schemas.CLEAN_COLUMNS, "ingest_batch")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day", "ingest_batch")
+                .parquet(f"{out}/clean")
+            )
+            rejects = located.where(F.col("status").isin(*C.RAW_REASONS)).select(
+                "source_file", "line_no", "line", F.col("status").alias("reason"), "ingest_batch"
+            )
+            (
+                rejects.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("ingest_batch")
+                .parquet(f"{out}/quarantine")
+            )
+        finally:
+            located.unpersist()
+        for b in names:
+            _record_batch(spark, progress, b)
+            ran.append(b)
+    pending = [_batch_name(h) for h in pending_hours]
+    return IngestProgress(done=sorted(done | set(ran)), ran=ran, pending=pending[limit:])
