@@ -11,7 +11,7 @@ bound the broadcast decision checks against.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.parsing import ip_to_number
@@ -105,40 +105,66 @@ def enrich_ip_city(
     return located.select(*base.columns, F.coalesce(F.col("city"), F.lit(default)).alias("city"))
 
 
+def overlapping_pair_count(ranges: DataFrame) -> DataFrame:
+    """One row, ``overlapping_pairs``: unordered pairs of distinct usable
+    ranges that share an address, counted without pairing ranges.
+
+    A pair overlaps exactly when the later-starting range's first address
+    lies inside the other one. So for every range start ``p`` it is enough
+    to count the ranges with ``start < p <= end`` - a sweep over start and
+    end events, run as a running sum per /16 block (ranges that began in an
+    earlier block enter at the block's first address). Ranges with equal
+    starts always overlap and are counted per start value.
+    """
+    r = usable_ranges(ranges).select("ip_start", "ip_end")
+    bits = BLOCK_BITS
+    listed = r.select(
+        "ip_start", "ip_end", F.explode(F.sequence(F.shiftright("ip_start", bits), F.shiftright("ip_end", bits))).alias("blk")
+    )
+    block_start = F.shiftleft(F.col("blk"), bits)
+    enter = listed.select(
+        "blk", F.greatest(F.col("ip_start") + 1, block_start).alias("pos"), F.lit(0).alias("kind"), F.lit(1).alias("delta")
+    )
+    leave = listed.where(F.shiftright(F.col("ip_end") + 1, bits) == F.col("blk")).select(
+        "blk", (F.col("ip_end") + 1).alias("pos"), F.lit(0).alias("kind"), F.lit(-1).alias("delta")
+    )
+    points = r.select(
+        F.shiftright("ip_start", bits).alias("blk"), F.col("ip_start").alias("pos"), F.lit(1).alias("kind"),
+        F.lit(0).alias("delta"),
+    )
+    w = Window.partitionBy("blk").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    swept = enter.unionByName(leave).unionByName(points).withColumn("active", F.sum("delta").over(w))
+    containing = swept.where(F.col("kind") == 1).select(F.col("active").cast("bigint").alias("n"))
+    ties = r.groupBy("ip_start").agg(F.count(F.lit(1)).alias("k")).select(
+        (F.col("k") * (F.col("k") - 1) / 2).cast("bigint").alias("n")
+    )
+    return containing.unionByName(ties).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("overlapping_pairs"))
+
+
 def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
     """One-row health check of a range table.
 
     ``ranges`` rows; ``reversed`` rows with ``ip_start > ip_end``;
     ``overlapping_pairs`` unordered pairs of distinct usable rows sharing an
-    address; ``null_rows`` rows with a null column; ``covered`` addresses
-    summed over usable rows.
-
-    Overlaps are counted without comparing all pairs: for each pair the
-    later-starting range's first address lies in the other one, so each
-    range start is looked up in the block-listed table once, and the pair is
-    counted in that one block only.
+    address (see :func:`overlapping_pair_count`); ``null_rows`` rows with a
+    null column; ``covered`` addresses summed over usable rows.
     """
-    usable = usable_ranges(ranges).withColumn("_rid", F.monotonically_increasing_id())
-    blocks = F.sequence(F.shiftright("ip_start", BLOCK_BITS), F.shiftright("ip_end", BLOCK_BITS))
-    a = usable.select(F.explode(blocks).alias("blk"), F.col("ip_start").alias("a_lo"), F.col("ip_end").alias("a_hi"), F.col("_rid").alias("a_id"))
-    b = usable.select(F.shiftright("ip_start", BLOCK_BITS).alias("blk"), F.col("ip_start").alias("b_lo"), F.col("_rid").alias("b_id"))
-    later = (F.col("a_lo") < F.col("b_lo")) | ((F.col("a_lo") == F.col("b_lo")) & (F.col("a_id") < F.col("b_id")))
-    pairs = a.join(b, "blk").where(later & (F.col("b_lo") <= F.col("a_hi")))
-    marks = ranges.select("ip_start", "ip_end", "city", F.lit(False).alias("is_pair")).unionByName(
+    pairs = overlapping_pair_count(ranges)
+    marks = ranges.select("ip_start", "ip_end", "city", F.lit(None).cast("bigint").alias("pairs")).unionByName(
         pairs.select(
             F.lit(None).cast("bigint").alias("ip_start"),
             F.lit(None).cast("bigint").alias("ip_end"),
             F.lit(None).cast("string").alias("city"),
-            F.lit(True).alias("is_pair"),
+            F.col("overlapping_pairs").alias("pairs"),
         )
     )
-    row = ~F.col("is_pair")
+    row = F.col("pairs").isNull()
     any_null = F.col("ip_start").isNull() | F.col("ip_end").isNull() | F.col("city").isNull()
     usable_row = row & ~any_null & (F.col("ip_start") <= F.col("ip_end"))
     return marks.agg(
         F.count_if(row).cast("bigint").alias("ranges"),
         F.count_if(row & (F.col("ip_start") > F.col("ip_end"))).cast("bigint").alias("reversed"),
-        F.count_if(F.col("is_pair")).cast("bigint").alias("overlapping_pairs"),
+        F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("overlapping_pairs"),
         F.count_if(row & any_null).cast("bigint").alias("null_rows"),
         F.coalesce(
             F.sum(F.when(usable_row, F.col("ip_end") - F.col("ip_start") + 1)), F.lit(0)
