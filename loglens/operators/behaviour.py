@@ -52,33 +52,34 @@ def sessionize_clients(
     gap = F.col("sec") - F.lag("sec").over(w1)
     rows = rows.withColumn("new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
     rows = rows.withColumn("local_id", F.sum("new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = rows.groupBy("ip", "slice", "local_id").agg(
+    # One aggregate per (piece, content) feeds both the piece bounds and the
+    # distinct contents, so the log is scanned and shuffled once.
+    piece_contents = rows.groupBy("ip", "slice", "local_id", "cms_type", "cms_id").agg(
         F.min("sec").alias("start_sec"),
         F.max("sec").alias("end_sec"),
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
         F.count(F.lit(1)).alias("hits"),
     )
+    pieces = piece_contents.groupBy("ip", "slice", "local_id").agg(
+        F.min("start_sec").alias("start_sec"),
+        F.max("end_sec").alias("end_sec"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("hits").alias("hits"),
+    )
     w2 = Window.partitionBy("ip").orderBy("start_sec", "slice", "local_id")
     prev_end = F.max("end_sec").over(w2.rowsBetween(Window.unboundedPreceding, -1))
     pieces = pieces.withColumn(
         "new", F.when(prev_end.isNull() | (F.col("start_sec") - prev_end > gap_seconds), 1).otherwise(0)
     ).withColumn("session", F.sum("new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = pieces.groupBy("ip", "session").agg(
+    tagged = piece_contents.join(pieces.select("ip", "slice", "local_id", "session"), ["ip", "slice", "local_id"])
+    return tagged.groupBy("ip", "session").agg(
         F.min("start_time").alias("session_start"),
         F.max("end_time").alias("session_end"),
         F.sum("hits").cast("bigint").alias("hits"),
-    )
-    contents = (
-        rows.select("ip", "slice", "local_id", "cms_type", "cms_id")
-        .distinct()
-        .join(pieces.select("ip", "slice", "local_id", "session"), ["ip", "slice", "local_id"])
-        .groupBy("ip", "session")
-        .agg(F.count_distinct("cms_type", "cms_id").alias("contents"))
-    )
-    return sessions.join(contents, ["ip", "session"], "left").select(
-        "ip", "session_start", "session_end", "hits", F.coalesce("contents", F.lit(0)).cast("bigint").alias("contents")
-    )
+        F.count_distinct("cms_type", "cms_id").alias("contents"),
+    ).select("ip", "session_start", "session_end", "hits", "contents")
 
 
 def repeat_viewers_per_video(clean: DataFrame) -> DataFrame:

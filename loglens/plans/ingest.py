@@ -117,6 +117,21 @@ def format_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_formatted_log(spark, f"{out}/formatted")
 
 
+def two_step_clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-job chain: format raw lines into tab-separated text files,
+    then clean those files into the day-partitioned clean log.
+
+    Differs from the one-pass cleaning only where the text form loses
+    information: a kept line with an empty field is rejected by the
+    second job as ``missing_field``.
+    """
+    out = new_folder(spark, "two-step")
+    jobs.format_job(T.raw_log(spark, data_dir), f"{out}/formatted", f"{out}/format-quarantine")
+    formatted = T.spread(files.scan_formatted_log(spark, f"{out}/formatted"))
+    jobs.clean_formatted_job(formatted, T.ip_ranges(spark, data_dir), f"{out}/clean", f"{out}/clean-quarantine")
+    return files.scan_clean_log(spark, f"{out}/clean")
+
+
 def combined_daily_video_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily video visits over both log sources, with each source's part."""
     ranges = T.ip_ranges(spark, data_dir)

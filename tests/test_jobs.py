@@ -86,3 +86,14 @@ def test_append_of_existing_key_fails(spark, small_dir, tmp_out):
     db.load({"visits": pub["visits"]})
     with pytest.raises(Exception):
         db.load({"visits": pub["visits"].limit(1)})
+
+
+def test_two_step_chain_matches_one_pass(spark, odd_dir):
+    from collections import Counter
+
+    from loglens.plans import ingest
+
+    two = Counter(ingest.two_step_clean_log(spark, odd_dir).collect())
+    one = Counter(ingest.raw_to_clean_log(spark, odd_dir).collect())
+    assert not (two - one)
+    assert all("" in (r.url, r.ip, r.time) for r in (one - two))
