@@ -162,10 +162,10 @@ def late_days_to_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_by_time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean log by day and five-minute bucket; return it as
-    read back."""
+    """Write the clean log by day and five-minute bucket into a new folder;
+    return it as read back."""
     out = new_folder(spark, "time-bucket")
-    files.sink_clean_by_time_bucket(T.clean_log(spark, data_dir), out, minutes=5)
+    files.sink_clean_by_time_bucket(T.clean_log(spark, data_dir), out, minutes=5, overwrite="static")
     return files.scan_clean_by_time_bucket(spark, out)
 
 
