@@ -193,3 +193,61 @@ FROM (SELECT day, cms_id, 'raw' AS src FROM ({RAW_TO_CLEAN_LOG_SQL}) a WHERE cms
       SELECT day, cms_id, 'tsv' FROM ({CLEAN_FORMATTED_LOG_SQL}) b WHERE cms_type = 'video') u
 GROUP BY day, cms_id
 """
+
+RESUME_RAW_INGEST_SQL = RAW_TO_CLEAN_LOG_SQL
+
+TWO_STEP_CLEAN_LOG_SQL = f"""
+SELECT * FROM ({RAW_TO_CLEAN_LOG_SQL}) c WHERE url <> '' AND ip <> '' AND time <> ''
+"""
+
+MERGE_LIVE_INTO_CLEAN_LOG_SQL = f"""
+WITH live AS ({RAW_TO_CLEAN_LOG_SQL})
+SELECT url, cms_type, cms_id, traffic, ip, city, time, day FROM clean_access
+WHERE day NOT IN (SELECT DISTINCT day FROM live)
+UNION ALL
+SELECT * FROM live
+"""
+
+CLEAN_BY_TIME_BUCKET_SQL = """
+SELECT *, CASE WHEN length(time) >= 16 AND TRY_CAST(substr(time, 15, 2) AS INT) IS NOT NULL
+               THEN substr(time, 12, 2) || lpad(CAST((TRY_CAST(substr(time, 15, 2) AS INT) // 5) * 5 AS VARCHAR), 2, '0')
+          END AS bucket
+FROM clean_access
+"""
+
+
+def _published_after(new_hits: str, replaced_days: str) -> str:
+    """Published tables after replacing ``replaced_days`` with reports
+    computed from ``new_hits`` (video rows with day, city, cms_id, traffic)."""
+    return f"""
+WITH h AS ({new_hits}), d AS ({replaced_days})
+SELECT 'visits' AS report, day, NULL::VARCHAR AS city, cms_id, times, NULL::INTEGER AS times_rank,
+       NULL::BIGINT AS traffics FROM (SELECT DISTINCT * FROM pub_video_visits) p WHERE day NOT IN (SELECT day FROM d)
+UNION ALL
+SELECT 'traffic', day, NULL, cms_id, NULL, NULL, traffics FROM (SELECT DISTINCT * FROM pub_video_traffic) p
+WHERE day NOT IN (SELECT day FROM d)
+UNION ALL
+SELECT 'city', day, city, cms_id, times, times_rank, NULL FROM (SELECT DISTINCT * FROM pub_city_top) p
+WHERE day NOT IN (SELECT day FROM d)
+UNION ALL
+SELECT 'visits', day, NULL, cms_id, count(*)::BIGINT, NULL, NULL FROM h GROUP BY day, cms_id
+UNION ALL
+SELECT 'traffic', day, NULL, cms_id, NULL, NULL, sum(traffic)::BIGINT FROM h GROUP BY day, cms_id
+UNION ALL
+SELECT 'city', day, city, cms_id, times, times_rank, NULL FROM (
+  SELECT day, city, cms_id, count(*)::BIGINT AS times,
+         row_number() OVER (PARTITION BY day, city ORDER BY count(*) DESC, cms_id)::INTEGER AS times_rank
+  FROM h GROUP BY day, city, cms_id) t WHERE times_rank <= 3
+"""
+
+
+PUBLISH_DAY_REPORTS_SQL = _published_after(
+    "SELECT day, coalesce(city, 'unknown') AS city, cms_id, traffic FROM clean_access "
+    "WHERE cms_type = 'video' AND day = '20240227'",
+    "SELECT '20240227' AS day",
+)
+
+PUBLISH_LIVE_DAYS_FROM_RAW_SQL = _published_after(
+    f"SELECT day, city, cms_id, traffic FROM ({RAW_TO_CLEAN_LOG_SQL}) c WHERE cms_type = 'video'",
+    f"SELECT DISTINCT day FROM ({RAW_TO_CLEAN_LOG_SQL}) c",
+)
