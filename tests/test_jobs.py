@@ -97,3 +97,23 @@ def test_two_step_chain_matches_one_pass(spark, odd_dir):
     one = Counter(ingest.raw_to_clean_log(spark, odd_dir).collect())
     assert not (two - one)
     assert all("" in (r.url, r.ip, r.time) for r in (one - two))
+
+
+def test_text_sources_and_formatted_sink(spark, tmp_out):
+    # Made-up raw line for the test (documentation address range).
+    line = ('192.0.2.7 - - [14/Jan/2024:16:00:07 +0000] "GET /api HTTP/1.1" 200 655 '
+            '"www.example.com" "http://www.example.com/video/1008" "agent"')
+    spark.createDataFrame([(line,), ("",)], "value string").coalesce(1).write.text(f"{tmp_out}/raw")
+    from loglens.operators import cleaning as C
+
+    raw = files.scan_raw_log(spark, f"{tmp_out}/raw")
+    got = sorted((r.status, r.day, r.cms_id) for r in C.assess_raw_lines(raw).collect())
+    assert got == [("clean", "20240115", 1008), ("short_line", "19700101", 0)]
+    rows = spark.createDataFrame(
+        [("2024-01-15 00:00:07", None, "655", "192.0.2.7")], "time string, url string, traffic string, ip string"
+    )
+    files.sink_formatted_log(rows, f"{tmp_out}/fmt")
+    back = files.read_formatted_log(spark, f"{tmp_out}/fmt").collect()
+    assert [tuple(r) for r in back] == [("2024-01-15 00:00:07", "", "655", "192.0.2.7")]
+    with pytest.raises(Exception):
+        files.sink_formatted_log(rows, f"{tmp_out}/fmt")
