@@ -251,3 +251,9 @@ PUBLISH_LIVE_DAYS_FROM_RAW_SQL = _published_after(
     f"SELECT day, city, cms_id, traffic FROM ({RAW_TO_CLEAN_LOG_SQL}) c WHERE cms_type = 'video'",
     f"SELECT DISTINCT day FROM ({RAW_TO_CLEAN_LOG_SQL}) c",
 )
+
+REPUBLISH_LATE_DAYS_SQL = _published_after(
+    f"""SELECT day, city, cms_id, traffic FROM ({RAW_TO_CLEAN_LOG_SQL}) c WHERE cms_type = 'video'
+        AND day IN (SELECT day FROM ({LATE_DAYS_TO_RERUN_SQL}) l)""",
+    f"SELECT day FROM ({LATE_DAYS_TO_RERUN_SQL}) l",
+)

@@ -302,9 +302,15 @@ def stream_publish_closed_days(
 
 
 def read_published(spark: SparkSession, work: str) -> DataFrame:
-    """The stacked reports published so far by :func:`stream_publish_closed_days`."""
+    """The stacked reports published so far by :func:`stream_publish_closed_days`
+    (empty before the first day closes)."""
+    path = f"{work}/published"
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], schemas.STACKED_REPORTS)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STACKED_REPORTS.fields)
-    return spark.read.schema(schema).parquet(f"{work}/published").select(*schemas.STACKED_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*schemas.STACKED_COLUMNS)
 
 
 __all__ = [

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import duck_rows, norm
-from loglens.plans import ingest, ingest_sql, reporting, reporting_sql
+from loglens.plans import ingest, ingest_sql, publishing, reporting, reporting_sql
 
 CASES = [
     (reporting.daily_video_visits, reporting_sql.DAILY_VIDEO_VISITS_SQL),
@@ -29,6 +29,10 @@ CASES = [
     (ingest.late_arrival_lag, ingest_sql.LATE_ARRIVAL_LAG_SQL),
     (ingest.tsv_reject_reasons, ingest_sql.TSV_REJECT_REASONS_SQL),
     (ingest.repeated_line_texts, ingest_sql.REPEATED_LINE_TEXTS_SQL),
+    (ingest.merge_live_into_clean_log, ingest_sql.MERGE_LIVE_INTO_CLEAN_LOG_SQL),
+    (publishing.publish_day_reports, ingest_sql.PUBLISH_DAY_REPORTS_SQL),
+    (publishing.publish_live_days_from_raw, ingest_sql.PUBLISH_LIVE_DAYS_FROM_RAW_SQL),
+    (publishing.republish_late_days, ingest_sql.REPUBLISH_LATE_DAYS_SQL),
 ]
 
 
