@@ -118,3 +118,20 @@ def crawler_classifier(raw: DataFrame, labels: DataFrame, min_lines: int = BUSY_
     labelled = labels.select("ip", F.lit(True).alias("_lab"))
     chosen = feats.join(labelled, "ip", "left").where((F.col("lines") >= min_lines) | F.col("_lab").isNotNull())
     return score_clients(model, chosen.drop("_lab"))
+
+
+def visits_without_crawlers(clean: DataFrame, scores: DataFrame) -> DataFrame:
+    """Daily video visits with and without the clients scored as crawlers:
+    ``day, cms_id, times, human_times``.
+
+    The crawler list is joined by address; it has one row per scored client,
+    so adaptive execution broadcasts it when small and otherwise splits the
+    skewed addresses of the log side.
+    """
+    crawlers = scores.where(F.col("is_crawler") == 1).select("ip", F.lit(1).alias("_bot"))
+    hits = clean.where(F.col("cms_type") == "video").select("day", "cms_id", "ip")
+    tagged = hits.join(crawlers, "ip", "left")
+    return tagged.groupBy("day", "cms_id").agg(
+        F.count(F.lit(1)).alias("times"),
+        F.count_if(F.col("_bot").isNull()).alias("human_times"),
+    )

@@ -224,3 +224,11 @@ def crawler_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every busy or labelled client address as crawler or person,
     learning from the hand-labelled clients."""
     return crawler.crawler_classifier(T.raw_log(spark, data_dir), T.client_flags(spark, data_dir))
+
+
+def visits_without_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily video visits of the clean log next to the same counts without
+    the clients the crawler model flags, to see how much automated traffic
+    the reports carry."""
+    scores = crawler.crawler_classifier(T.raw_log(spark, data_dir), T.client_flags(spark, data_dir))
+    return crawler.visits_without_crawlers(T.clean_log(spark, data_dir), scores)

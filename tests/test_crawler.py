@@ -23,3 +23,17 @@ def test_held_out_auc(spark, data_root):
     out = crawler.crawler_classifier(T.raw_log(spark, d), labels)
     assert out.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert out.count() == out.select("ip").distinct().count()
+
+
+def test_visits_without_crawlers_matches_brute_force(spark, small_dir):
+    from collections import Counter
+
+    # Made-up scores for the test: two real clients of the table flagged.
+    clean = T.clean_log(spark, small_dir)
+    ips = [r.ip for r in clean.select("ip").distinct().orderBy("ip").limit(2).collect()]
+    scores = spark.createDataFrame([(ip, 0.9, 1) for ip in ips] + [("192.0.2.99", 0.1, 0)], "ip string, score double, is_crawler int")
+    got = {(r.day, r.cms_id): (r.times, r.human_times) for r in crawler.visits_without_crawlers(clean, scores).collect()}
+    rows = [r for r in clean.collect() if r.cms_type == "video"]
+    times = Counter((r.day, r.cms_id) for r in rows)
+    human = Counter((r.day, r.cms_id) for r in rows if r.ip not in ips)
+    assert got == {k: (v, human.get(k, 0)) for k, v in times.items()}
