@@ -205,3 +205,25 @@ def check_report_constraints(reports: dict[str, DataFrame], widths: dict[str, in
         ).select("report", "x.rule", "x.violations")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def reconcile_published_visits(clean: DataFrame, published: DataFrame) -> DataFrame:
+    """Differences between published daily video visits and visits
+    recomputed from the clean log, on the days both sides cover.
+
+    One row per (day, cms_id) whose counts differ or that one side lacks:
+    ``published`` and ``recomputed`` (null when absent) and ``diff`` =
+    recomputed - published with absent counted as 0. Repeated published
+    rows are copies and count once.
+    """
+    recomputed = daily_video_visits(filter_day_content(clean)).withColumnRenamed("times", "recomputed")
+    pub = published.select("day", "cms_id", F.col("times").alias("published")).dropDuplicates(["day", "cms_id"])
+    days = published.select("day").distinct().join(clean.select("day").distinct(), "day")
+    both = pub.join(recomputed, ["day", "cms_id"], "full").join(days, "day", "left_semi")
+    return both.where(~F.col("published").eqNullSafe(F.col("recomputed"))).select(
+        "day",
+        "cms_id",
+        "published",
+        "recomputed",
+        (F.coalesce("recomputed", F.lit(0)) - F.coalesce("published", F.lit(0))).cast("bigint").alias("diff"),
+    )

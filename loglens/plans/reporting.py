@@ -77,6 +77,13 @@ def backfill_reports_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stack_reports(reports.compute_reports(T.clean_log(spark, data_dir)))
 
 
+def reconcile_published_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published daily video visits against visits recomputed from the
+    clean log, every difference listed."""
+    published = T.published_reports(spark, data_dir)["visits"]
+    return reports.reconcile_published_visits(T.clean_log(spark, data_dir), published)
+
+
 def check_report_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations of freshly computed reports against the published
     tables' not-null, width and key rules."""

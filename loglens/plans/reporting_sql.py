@@ -232,3 +232,13 @@ SELECT (SELECT count(*) FROM ip_ranges)::BIGINT AS ranges,
        (SELECT coalesce(sum(ip_end - ip_start + 1), 0) FROM ip_ranges
          WHERE ip_start <= ip_end AND city IS NOT NULL)::BIGINT AS covered
 """
+
+RECONCILE_PUBLISHED_VISITS_SQL = f"""
+WITH r AS ({DAILY_VIDEO_VISITS_SQL}),
+     p AS (SELECT DISTINCT day, cms_id, times FROM pub_video_visits),
+     d AS (SELECT DISTINCT day FROM pub_video_visits INTERSECT SELECT DISTINCT day FROM clean_access)
+SELECT coalesce(p.day, r.day) AS day, coalesce(p.cms_id, r.cms_id) AS cms_id, p.times AS published,
+       r.times AS recomputed, (coalesce(r.times, 0) - coalesce(p.times, 0))::BIGINT AS diff
+FROM p FULL OUTER JOIN r ON p.day = r.day AND p.cms_id = r.cms_id
+WHERE coalesce(p.day, r.day) IN (SELECT day FROM d) AND p.times IS DISTINCT FROM r.times
+"""

@@ -14,6 +14,7 @@ CASES = [
     (reporting.top_n_videos_by_visits, reporting_sql.TOP_N_VIDEOS_BY_VISITS_SQL),
     (reporting.backfill_reports_all_days, reporting_sql.BACKFILL_REPORTS_ALL_DAYS_SQL),
     (reporting.check_report_constraints, reporting_sql.CHECK_REPORT_CONSTRAINTS_SQL),
+    (reporting.reconcile_published_visits, reporting_sql.RECONCILE_PUBLISHED_VISITS_SQL),
     (reporting.visit_rollup_day_type_city, reporting_sql.VISIT_ROLLUP_DAY_TYPE_CITY_SQL),
     (reporting.peak_minute_per_day, reporting_sql.PEAK_MINUTE_PER_DAY_SQL),
     (reporting.video_city_reach, reporting_sql.VIDEO_CITY_REACH_SQL),
