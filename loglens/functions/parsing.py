@@ -26,9 +26,8 @@ DEFAULT_SITE_PREFIX = "http://www.example.com/"
 # Mobile-site prefix; its hits stay out of the reports.
 DEFAULT_MOBILE_PREFIX = "http://m.example.com/"
 
-# Access-time layout inside the square brackets, and the rendered layout.
+# Access-time layout inside the square brackets.
 LOG_TIME_PATTERN = "d/MMM/yyyy:HH:mm:ss Z"
-OUTPUT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 # Local zone the site reports in (UTC+8); any zone id or offset works.
 DEFAULT_TZ = "+08:00"

@@ -29,7 +29,7 @@ from loglens.functions import parsing as P
 from loglens.operators import cleaning as C
 from loglens.operators.geo import assert_disjoint_ranges, enrich_ip_city, fits_broadcast
 from loglens.operators.quality import with_log_lag
-from loglens.operators.reports import compute_reports, stack_reports, top_videos_per_city
+from loglens.operators.reports import stack_reports, top_videos_per_city
 
 BATCH_COL = "stream_batch"
 
@@ -326,5 +326,4 @@ __all__ = [
     "current_city_top3",
     "stream_publish_closed_days",
     "read_published",
-    "compute_reports",
 ]
