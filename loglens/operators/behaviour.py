@@ -132,7 +132,7 @@ def related_videos_covisit(clean: DataFrame, n: int = 5, large_basket: int = LAR
     # Large baskets: per-video signatures and signature groups.
     basket_id = F.concat_ws("\u0001", F.col("ip"), F.col("day"))
     sig = large.groupBy("cms_id").agg(F.array_sort(F.collect_set(basket_id)).alias("sig"))
-    sig = sig.withColumn("sig_key", F.xxhash64(F.concat_ws("\u0002", "sig")))
+    sig = sig.withColumn("sig_key", F.concat_ws("\u0002", "sig"))
     groups = sig.select("sig_key", "sig").dropDuplicates(["sig_key"])
     members = sig.select(
         "sig_key",
