@@ -9,9 +9,11 @@ reach the budget.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.workspace import new_folder
+
 WEIGHTS = (5, 2, 1)
 #: Documents of a source in one slice of the key range, about; one task sums up a slice.
 SLICE_DOCS = 20_000
@@ -71,6 +73,22 @@ def mix(docs: DataFrame, keys: list[str], quality: str | None = None, seed: int
     return docs.withColumn("times", times).drop("_key", "_source", "_epochs", "_slices", "_slice", "_of", "_at", "_before")
 
 
-def word_count(text: str = "text"):
+def take_mix(docs: DataFrame, quality: DataFrame) -> DataFrame:
+    """The mix of documents (doc_id, text, source, ...) itself: each as often as it
+    is taken, with all its columns. ``quality`` has (_labelled, _quality), a weight
+    for some doc_ids. Rows equal in doc_id, source and text are taken equally often."""
+    text = F.xxhash64("text")
+    sized = docs.select("doc_id", "source", text.alias("_text"), word_count().alias("size"))
+    weighted = sized.join(quality, F.col("doc_id") == F.col("_labelled"), "left")
+    folder = new_folder(docs.sparkSession, "mix")
+    # Texts don't go through the windows; they join the result once.
+    (mix(weighted, ["doc_id", "_text"], "_quality").groupBy(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), "_text")
+     .agg(F.max("times").alias("_times")).where("_times > 0").write.parquet(folder))
+    taken = docs.sparkSession.read.parquet(folder)
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source")) & (text == F.col("_text"))
+    return docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+
+
+def word_count(text: str = "text") -> Column:
     """Runs of anything but ASCII white space; none in null."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, credentials, mixing, simhash, token_files, vector_dedup, vector_search
+from loglens.llm import bpe, credentials, mixing, ppm, quality, repeats, simhash, token_files, vector_dedup, vector_search
 from loglens.workspace import new_folder
 
 
@@ -65,3 +65,19 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     weighted = sized.join(quality_weights(table(spark, data_dir, "labels")), F.col("doc_id") == F.col("_labelled"), "left")
     mixed = mixing.mix(weighted, ["doc_id"], "_quality")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"), "source")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable a model of six sevenths of the documents finds each document."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    return ppm.score(table(spark, data_dir, "documents"), fold == 2)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like those judged good."""
+    return quality.judge(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that occurred before."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents")).drop("spans")
