@@ -2,7 +2,8 @@
 
 An interpolated Kneser-Ney model of byte sequences, with three discounts for each
 length of context, learns from documents judged good. Each language has its own
-limit: a high quantile of the good documents' perplexity. Documents above it go.
+limit: a high quantile of the perplexity of good documents that the model hasn't
+seen. Documents above it go.
 """
 
 from __future__ import annotations
@@ -60,14 +61,16 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, truste
     lang).
 
     ``labels`` (doc_id, quality) marks good documents with 1. The model learns from
-    at most ``trusted_docs`` of them, picked by a hash of their ids; limits come
-    from all good documents. Languages without good documents have the largest
+    at most ``trusted_docs`` of one half of them, picked by a hash of their ids;
+    limits come from the whole other half. Languages without good documents have the largest
     limit of the others. Null and empty texts are judged as texts that end at once;
     without any good document everything stays. Perplexity is that of a byte.
     """
     spark = docs.sparkSession
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
-    trusted = F.broadcast(good.orderBy(F.xxhash64("_good"), "_good").limit(trusted_docs))
+    # Half of the good documents teach the model; the others, which it hasn't seen, set the limits.
+    teaches = F.pmod(F.xxhash64("_good"), F.lit(2)) == 0
+    trusted = F.broadcast(good.where(teaches).orderBy(F.xxhash64("_good"), "_good").limit(trusted_docs))
     folder = new_folder(spark, "quality-model")
     counts(docs.join(trusted, F.col("doc_id") == F.col("_good"), "left_semi"), features).write.parquet(folder)
     model = spark.read.parquet(folder)
@@ -83,7 +86,7 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, truste
     folder = new_folder(spark, "perplexity")
     summaries(docs.select("doc_id", "lang", "text"), model, features, value, summary, "perplexity double").write.parquet(folder)
     scores = spark.read.parquet(folder)
-    limits = (scores.join(good, F.col("doc_id") == F.col("_good"), "left_semi").groupBy(F.col("lang").alias("_lang"))
+    limits = (scores.join(good.where(~teaches), F.col("doc_id") == F.col("_good"), "left_semi").groupBy(F.col("lang").alias("_lang"))
               .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit")))
     highest = limits.agg(F.max("limit")).first()[0]
     return (scores.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
