@@ -220,7 +220,8 @@ def merge_adjacent_ranges(ranges: DataFrame) -> DataFrame:
 
 def range_hit_counts(clean: DataFrame, ranges: DataFrame) -> DataFrame:
     """Clean-log rows and distinct client texts falling in each range,
-    including ranges nobody used (``hits`` 0)."""
+    including ranges nobody used (``hits`` 0). Overlapping ranges are an error."""
+    assert_disjoint_ranges(ranges)
     located = lookup_range(clean.select("ip"), ranges, payload=())
     per_range = (
         located.where(F.col("range_start").isNotNull())

@@ -75,7 +75,8 @@ def forecast_video_visits(clean: DataFrame, history_days: int = 14) -> DataFrame
     Fits a least-squares line to the video's daily visits over the last
     ``history_days`` calendar days of the log (days without visits count
     0) and evaluates it one day past the log's last day, floored at 0.
-    Also returns the mean over the window as a flat baseline.
+    Also returns the mean over the window as a flat baseline. Every video ever
+    visited has a forecast; without recent visits it is 0.
 
     Output: ``cms_id, forecast_day, forecast, baseline, history_days``.
     """
@@ -94,9 +95,10 @@ def forecast_video_visits(clean: DataFrame, history_days: int = 14) -> DataFrame
     # x = 0..n-1 over the window; sums over x are constants.
     sx = n * (n - 1) / 2.0
     sxx = (n - 1) * n * (2 * n - 1) / 6.0
-    recent = v.where(F.col("dn") >= lo).withColumn("x", (F.col("dn") - F.lit(lo)).cast("double"))
-    agg = recent.groupBy("cms_id").agg(
-        F.sum("times").cast("double").alias("sy"), F.sum(F.col("x") * F.col("times")).alias("sxy")
+    # Older days count nothing, but keep videos without recent visits in the result.
+    y = F.when(F.col("dn") >= lo, F.col("times")).otherwise(0)
+    agg = v.groupBy("cms_id").agg(
+        F.sum(y).cast("double").alias("sy"), F.sum((F.col("dn") - F.lit(lo)).cast("double") * y).alias("sxy")
     )
     slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
     intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)

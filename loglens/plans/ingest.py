@@ -17,7 +17,7 @@ from loglens.operators import cleaning as C
 from loglens.operators import crawler, geo, quality
 from loglens.operators.reports import daily_city_video_visits, filter_day_content, top_videos_per_city
 from loglens.plans import jobs
-from loglens.plans.resumable import resumable_raw_ingest
+from loglens.plans.resumable import ingested_clean_log, resumable_raw_ingest
 from loglens.sources import files
 from loglens.sources import tables as T
 from loglens.workspace import new_folder
@@ -127,18 +127,16 @@ def two_step_clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = new_folder(spark, "two-step")
     jobs.format_job(T.raw_log(spark, data_dir), f"{out}/formatted", f"{out}/format-quarantine")
-    formatted = T.spread(files.scan_formatted_log(spark, f"{out}/formatted"))
+    formatted = files.scan_formatted_log(spark, f"{out}/formatted")
     jobs.clean_formatted_job(formatted, T.ip_ranges(spark, data_dir), f"{out}/clean", f"{out}/clean-quarantine")
     return files.scan_clean_log(spark, f"{out}/clean")
 
 
 def combined_daily_video_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily video visits over both log sources, with each source's part."""
-    ranges = T.ip_ranges(spark, data_dir)
-    geo.assert_disjoint_ranges(ranges)
-    use_broadcast = geo.fits_broadcast(ranges)
-    raw = C.accepted_rows(C.assess_raw_lines(T.raw_log(spark, data_dir)), ranges, broadcast=use_broadcast)
-    tsv = C.accepted_rows(C.assess_formatted_lines(T.tsv_log(spark, data_dir)), ranges, broadcast=use_broadcast)
+    geo.assert_disjoint_ranges(T.ip_ranges(spark, data_dir))
+    raw = C.assess_raw_lines(T.raw_log(spark, data_dir)).where(F.col("status") == C.CLEAN)
+    tsv = C.assess_formatted_lines(T.tsv_log(spark, data_dir)).where(F.col("status") == C.CLEAN)
     both = filter_day_content(raw).select("day", "cms_id", F.lit(1).alias("r"), F.lit(0).alias("t")).unionByName(
         filter_day_content(tsv).select("day", "cms_id", F.lit(0).alias("r"), F.lit(1).alias("t"))
     )
@@ -152,10 +150,9 @@ def combined_daily_video_visits(spark: SparkSession, data_dir: str) -> DataFrame
 def late_days_to_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose reports change because of video hits received after the
     processing cutoff."""
-    raw = T.raw_log(spark, data_dir)
-    ranges = T.ip_ranges(spark, data_dir)
-    late = raw.where(F.col("received_at") > F.lit(RERUN_CUTOFF).cast("timestamp"))
-    hits = filter_day_content(C.accepted_rows(C.assess_raw_lines(late), ranges))
+    geo.assert_disjoint_ranges(T.ip_ranges(spark, data_dir))
+    late = T.raw_log(spark, data_dir).where(F.col("received_at") > F.lit(RERUN_CUTOFF).cast("timestamp"))
+    hits = filter_day_content(C.assess_raw_lines(late).where(F.col("status") == C.CLEAN))
     return hits.groupBy("day").agg(
         F.count(F.lit(1)).alias("late_hits"), F.sum("traffic").cast("bigint").alias("late_traffic")
     )
@@ -171,14 +168,12 @@ def clean_by_time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_live_into_clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the cleaned live log to a copy of the historic clean log,
-    replacing only the days the live data contains; the live rows are
-    written twice to show the merge is idempotent."""
+    replacing only the days the live data contains."""
     out = new_folder(spark, "merged-clean")
     files.sink_clean_by_day(T.clean_log(spark, data_dir), f"{out}/clean", overwrite="static")
-    for _ in range(2):
-        jobs.raw_to_clean_job(
-            T.raw_log(spark, data_dir), T.ip_ranges(spark, data_dir), f"{out}/clean", f"{out}/quarantine"
-        )
+    jobs.raw_to_clean_job(
+        T.raw_log(spark, data_dir), T.ip_ranges(spark, data_dir), f"{out}/clean", f"{out}/quarantine"
+    )
     return files.scan_clean_log(spark, f"{out}/clean")
 
 
@@ -192,7 +187,7 @@ def resume_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     second = resumable_raw_ingest(spark, raw, ranges, out)
     if first.pending != second.ran:
         raise RuntimeError("resumed run did not pick up where the first one stopped")
-    return files.scan_clean_log(spark, f"{out}/clean")
+    return ingested_clean_log(spark, out)
 
 
 def redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,3 +227,11 @@ def visits_without_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
     the reports carry."""
     scores = crawler.crawler_classifier(T.raw_log(spark, data_dir), T.client_flags(spark, data_dir))
     return crawler.visits_without_crawlers(T.clean_log(spark, data_dir), scores)
+
+
+def hourly_clean_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean log by day and hour into a new folder; return it as
+    read back."""
+    out = new_folder(spark, "hourly")
+    files.sink_clean_by_hour(T.clean_log(spark, data_dir), out)
+    return files.scan_clean_by_hour(spark, out)

@@ -1,8 +1,8 @@
 """Ingesting raw lines in arrival order, in batches that can stop and resume.
 
 Batches are the hours of ``received_at`` (UTC). Each batch is cleaned and
-written as its own sub-partition ``day=<d>/ingest_batch=<yyyyMMddHH>`` of
-the clean log (and ``ingest_batch=<b>`` of the quarantine) with dynamic
+written by one job into its own sub-partitions
+``outcome=<clean|rejected>/day=<d>/ingest_batch=<yyyyMMddHH>`` with dynamic
 partition overwrite, so rerunning a batch replaces exactly its own files:
 a crash between writing a batch and recording it can never duplicate rows.
 After a batch is written, a marker file records it; a restarted run skips
@@ -26,6 +26,7 @@ from loglens import schemas
 from loglens.functions import parsing as P
 from loglens.operators import cleaning as C
 from loglens.operators.geo import assert_disjoint_ranges, enrich_ip_city, fits_broadcast
+from loglens.sources import files
 
 
 @dataclass
@@ -46,13 +47,6 @@ def _batch_name(hour_start: int) -> str:
     return time.strftime("%Y%m%d%H", time.gmtime(hour_start))
 
 
-def _batch_name_col(ts_col: str = "received_at") -> F.Column:
-    """``yyyyMMddHH`` of the UTC hour of a timestamp, independent of the
-    session zone."""
-    wall = F.timestamp_add("SECOND", _hour_start(ts_col), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
-    return F.regexp_replace(F.substring(wall.cast("string"), 1, 13), "[- ]", "")
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -80,19 +74,13 @@ def resumable_raw_ingest(
     tz: str = P.DEFAULT_TZ,
     max_batches: int | None = None,
     stop_after_fraction: float | None = None,
-    batches_per_commit: int = 24,
 ) -> IngestProgress:
-    """Clean raw lines batch by batch into ``out/clean`` and
-    ``out/quarantine``, recording progress in ``out/progress``.
-
-    Batches are taken in arrival order. Up to ``batches_per_commit``
-    consecutive batches are written by one Spark job (each still into its
-    own sub-partitions) and then recorded one by one; a crash before the
-    records are written only means those batches are rewritten, in place,
-    on restart. ``max_batches`` (or ``stop_after_fraction`` of the pending
-    batches) stops the run after that many batches, as an interrupted run
-    would; calling again with the same ``out`` resumes after the last
-    recorded batch.
+    """Clean raw lines hour by hour into ``out/rows``, recording each hour in
+    ``out/progress`` once it is written.
+
+    ``max_batches`` (or ``stop_after_fraction`` of the pending batches) stops the
+    run after that many batches, as an interrupted run would; calling again with
+    the same ``out`` resumes after the last recorded batch.
     """
     assert_disjoint_ranges(ranges)
     use_broadcast = fits_broadcast(ranges)
@@ -107,37 +95,33 @@ def resumable_raw_ingest(
         limit = min(limit, max_batches)
     todo = pending_hours[:limit]
     ran: list[str] = []
-    for g in range(0, len(todo), max(1, batches_per_commit)):
-        group = todo[g : g + max(1, batches_per_commit)]
-        arrived = (F.col("received_at") >= F.timestamp_seconds(F.lit(group[0]))) & (
-            F.col("received_at") < F.timestamp_seconds(F.lit(group[-1] + 3600))
+    for hour in todo:
+        name = _batch_name(hour)
+        arrived = (F.col("received_at") >= F.timestamp_seconds(F.lit(hour))) & (
+            F.col("received_at") < F.timestamp_seconds(F.lit(hour + 3600))
         )
-        names = [_batch_name(h) for h in group]
-        part = raw.where(arrived).withColumn("ingest_batch", _batch_name_col()).where(F.col("ingest_batch").isin(names))
-        assessed = C.assess_raw_lines(part, site_prefix, tz)
-        located = enrich_ip_city(assessed, ranges, broadcast=use_broadcast).persist()
-        try:
-            (
-                located.where(F.col("status") == C.CLEAN)
-                .select(*schemas.CLEAN_COLUMNS, "ingest_batch")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day", "ingest_batch")
-                .parquet(f"{out}/clean")
-            )
-            rejects = located.where(F.col("status").isin(*C.RAW_REASONS)).select(
-                "source_file", "line_no", "line", F.col("status").alias("reason"), "ingest_batch"
+        rows = C.assess_raw_lines(raw.where(arrived), site_prefix, tz).where(F.col("status") != C.DROPPED)
+        clean = F.col("status") == C.CLEAN
+        (
+            enrich_ip_city(rows, ranges, broadcast=use_broadcast)
+            .select(
+                *(F.when(clean, F.col(c)).alias(c) for c in schemas.CLEAN_COLUMNS),
+                *(F.when(~clean, F.col(c)).alias(c) for c in ("source_file", "line_no", "line")),
+                F.when(~clean, F.col("status")).alias("reason"),
+                F.when(clean, F.lit("clean")).otherwise(F.lit("rejected")).alias("outcome"),
+                F.lit(name).alias("ingest_batch"),
             )
-            (
-                rejects.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("ingest_batch")
-                .parquet(f"{out}/quarantine")
-            )
-        finally:
-            located.unpersist()
-        for b in names:
-            _record_batch(spark, progress, b)
-            ran.append(b)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("outcome", "day", "ingest_batch")
+            .parquet(f"{out}/rows")
+        )
+        _record_batch(spark, progress, name)
+        ran.append(name)
     pending = [_batch_name(h) for h in pending_hours]
     return IngestProgress(done=sorted(done | set(ran)), ran=ran, pending=pending[limit:])
+
+
+def ingested_clean_log(spark: SparkSession, out: str) -> DataFrame:
+    """The clean log written so far."""
+    return files.scan_clean_log(spark, f"{out}/rows/outcome=clean")

@@ -38,28 +38,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy parsing at least one partition per core.
-
-    A large log arrives in thousands of file splits and is returned as is;
-    only an input with fewer splits than the cluster has cores (a few
-    large row groups) is dealt out round-robin first, which costs one
-    shuffle of that small input.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw access-log lines, spread for parsing."""
-    return spread(read_table(spark, data_dir, "access_raw"))
+    """Raw access-log lines."""
+    return read_table(spark, data_dir, "access_raw")
 
 
 def tsv_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Formatted log lines, spread for parsing."""
-    return spread(read_table(spark, data_dir, "tsv_access"))
+    """Formatted log lines."""
+    return read_table(spark, data_dir, "tsv_access")
 
 
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,13 +34,13 @@ from loglens.operators.reports import stack_reports, top_videos_per_city
 BATCH_COL = "stream_batch"
 
 
-def read_raw_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw rows of Parquet files as they land in ``landing``."""
-    return (
-        spark.readStream.schema(schemas.RAW_LOG)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+def read_raw_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw rows of Parquet files as they land in ``landing``; a batch takes all
+    new files unless ``files_per_trigger`` limits it."""
+    stream = spark.readStream.schema(schemas.RAW_LOG)
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(landing)
 
 
 def _write_batch(df: DataFrame, batch_id: int, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -278,9 +278,10 @@ def stream_publish_closed_days(
             f"city string, cms_id bigint, times bigint, traffics bigint, day string, {BATCH_COL} bigint"
         ).parquet(partials)
         close = day_close_utc("day", tz)
-        closing = close <= F.lit(bounds.now)
+        # A row received at the very close counts, and may still be in a later batch.
+        closing = close < F.lit(bounds.now)
         if bounds.before is not None:
-            closing = closing & (close > F.lit(bounds.before))
+            closing = closing & (close >= F.lit(bounds.before))
         totals = all_parts.where(closing).groupBy("day", "city", "cms_id").agg(
             F.sum("times").alias("times"), F.sum("traffics").alias("traffics")
         )

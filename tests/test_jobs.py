@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.plans import jobs
-from loglens.plans.resumable import resumable_raw_ingest
+from loglens.plans.resumable import ingested_clean_log, resumable_raw_ingest
 from loglens.sources import files
 from loglens.sources import tables as T
-from loglens.sources.reportdb import ReportDatabase, ReportViolationError, derby_url
+from loglens.sources.reportdb import ReportDatabase, ReportViolationError, _ddl, derby_url
 
 
 def test_dynamic_overwrite_keeps_other_days(spark, small_dir, tmp_out):
@@ -39,6 +39,18 @@ def test_raw_job_accounts_for_every_row(spark, odd_dir, tmp_out):
     assert q.count() == sum(summary.rejected.values())
 
 
+def test_quarantine_keeps_other_runs(spark, odd_dir, tmp_out):
+    raw, ranges = T.raw_log(spark, odd_dir), T.ip_ranges(spark, odd_dir)
+    halves = [raw.where(F.pmod(F.crc32("source_file"), F.lit(2)) == i) for i in (0, 1)]
+    for job in (lambda x, n: jobs.raw_to_clean_job(x, ranges, f"{tmp_out}/c", f"{tmp_out}/q"),
+                lambda x, n: jobs.format_job(x, f"{tmp_out}/f{n}", f"{tmp_out}/fq")):
+        rejected = [sum(v for k, v in job(half, n).counts.items() if k not in ("clean", "kept", "dropped")) for n, half in enumerate(halves)]
+        assert min(rejected) > 0
+        job(halves[0], 2)
+        folder = f"{tmp_out}/q" if job(halves[1], 3).days else f"{tmp_out}/fq"
+        assert files.scan_quarantine(spark, folder).count() == sum(rejected)
+
+
 def test_formatted_log_round_trip(spark, small_dir, tmp_out):
     raw = T.raw_log(spark, small_dir)
     jobs.format_job(raw, f"{tmp_out}/f", f"{tmp_out}/q")
@@ -56,7 +68,7 @@ def test_resume_gives_the_same_log(spark, small_dir, tmp_out):
     assert again.done[:5] == first.done
     resumable_raw_ingest(spark, raw, ranges, f"{tmp_out}/r")
     jobs.raw_to_clean_job(raw, ranges, f"{tmp_out}/full")
-    a = files.scan_clean_log(spark, f"{tmp_out}/r/clean").collect()
+    a = ingested_clean_log(spark, f"{tmp_out}/r").collect()
     b = files.scan_clean_log(spark, f"{tmp_out}/full").collect()
     assert sorted(a) == sorted(b)
 
@@ -117,3 +129,10 @@ def test_text_sources_and_formatted_sink(spark, tmp_out):
     assert [tuple(r) for r in back] == [("2024-01-15 00:00:07", "", "655", "192.0.2.7")]
     with pytest.raises(Exception):
         files.sink_formatted_log(rows, f"{tmp_out}/fmt")
+
+
+def test_statements_quote_names_by_database(spark):
+    mysql = ReportDatabase(spark, "jdbc:mysql://db.example.com/stats")
+    assert _ddl("visits", "t", 64, mysql.quote).startswith("CREATE TABLE t (`day` VARCHAR(10) NOT NULL")
+    derby = ReportDatabase(spark, derby_url("unused"))
+    assert '"day" VARCHAR(10)' in _ddl("visits", "t", 64, derby.quote)

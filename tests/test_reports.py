@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duck_rows, norm
+from duck_compare import duck_rows, norm
 from loglens.plans import ingest, ingest_sql, publishing, reporting, reporting_sql
 
 CASES = [

@@ -23,7 +23,8 @@ def test_forecast_is_a_least_squares_line(spark, odd_dir):
     last = max(d for _, d in v)
     window = [last - timedelta(days=13 - i) for i in range(14)]
     got = {r.cms_id: r for r in trends.forecast_video_visits(clean).collect()}
-    vids = {c for c, d in v if d >= window[0]}
+    vids = {c for c, _ in v}
+    assert any(all((c, d) not in v for d in window) for c in vids)
     assert set(got) == vids
     for c in list(vids)[:200]:
         y = np.array([v.get((c, d), 0) for d in window], dtype=float)
