@@ -2,14 +2,15 @@
 
 The tree's leaves are the ranks of neighbouring symbols, its root the leftmost of
 the lowest. A merge changes three leaves and their ancestors, so a word of n
-symbols takes n log n steps, however long it is.
+symbols takes n log n steps, however long it is. Short words are merged many at a
+time, each with its own tree in a row of one array.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loglens.llm.words import Words
+from loglens.llm.words import Words, pack_ids
 
 #: Letters whose lower case and composed form don't depend on their neighbours; the library treats all other words.
 LATIN = regex.compile("[!-~\u00c0-\u012f\u0131-\u0148\u014a-\u017e]+")
@@ -27,6 +28,9 @@ LATIN = regex.compile("[!-~\u00c0-\u012f\u0131-\u0148\u014a-\u017e]+")
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 NONE = 1 << 62
 POSITION = (1 << 32) - 1
+#: Pieces with fewer letters than this are merged many at a time, in arrays of about so many leaves.
+SHORT = 64
+LEAVES = 1 << 16
 
 
 def byte_letters() -> list[str]:
@@ -58,8 +62,11 @@ class BytePairs:
         self.endless = [vocab[c] for c in self.letters]
         self.final = [vocab[c + self.end] for c in self.letters]
         self.token_column = pa.array([t + " " for t in self.tokens])
-        self.encode_piece = lru_cache(maxsize=1 << 17)(self.merge_piece)
-        self.words = Words(lambda words: list(map(self.encode_word, words)))
+        self.pairs = np.array(sorted(self.ranks), "i8")
+        self.pair_ranks = np.array([*map(self.ranks.get, self.pairs.tolist()), NONE], "i8")
+        self.results = np.array(self.merged, "i8")
+        self.letter_ids = np.array([self.endless, self.final], "i8")
+        self.words = Words(self.encode_words)
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply the lowest-ranked merge, the leftmost first, until none is left."""
@@ -99,27 +106,83 @@ class BytePairs:
             i = after[i]
         return kept
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of a text without ASCII white space. A special token's string
-        stands for the token."""
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return self.pair_ranks[np.where(self.pairs[at] == wanted, at, -1)]
+
+    def merge_many(self, pieces: list[bytes], size: int) -> list[bytes]:
+        """The ids of pieces with less than ``size`` letters, a power of two, as
+        ``merge`` gives them for each.
+
+        Letters are at positions from 1, with no symbol (-1) before and after. The
+        pair that starts at position p is leaf ``size`` + p of the piece's tree,
+        node n has the children 2n and 2n + 1, and node 1 is the root.
+        """
+        n, lengths = len(pieces), np.array([len(p) for p in pieces])
+        position = np.arange(size + 1)
+        within = (position > 0) & (position <= lengths[:, None])
+        ids = np.full((n, size + 1), -1, "i8")
+        ids[within] = self.letter_ids[0, np.frombuffer(b"".join(pieces), "u1")]
+        ids[np.arange(n), lengths] = self.letter_ids[1, [p[-1] for p in pieces]]
+        after, before = np.tile(position + 1, (n, 1)), np.tile(position - 1, (n, 1))
+        tree = np.full((n, 2 * size), NONE, "i8")
+        row, at = np.nonzero(within[:, :-1] & within[:, 1:])
+        tree[row, size + at] = self.ranks_of(ids[row, at], ids[row, at + 1]) | at
+        width = size
+        while width > 1:
+            width //= 2
+            tree[:, width:2 * width] = np.minimum(tree[:, 2 * width:4 * width:2], tree[:, 2 * width + 1:4 * width:2])
+        row = np.arange(n)
+        while len(row := row[tree[row, 1] < NONE]):
+            lowest = tree[row, 1]
+            at = lowest & POSITION
+            gone, left = after[row, at], before[row, at]
+            following = after[row, gone]
+            ids[row, at], ids[row, gone] = self.results[lowest >> 32], -1
+            after[row, at], before[row, following] = following, at
+            symbol = ids[row, at]
+            tree[row, size + gone] = NONE
+            tree[row, size + at] = self.ranks_of(symbol, ids[row, following]) | at
+            tree[row, size + left] = self.ranks_of(ids[row, left], symbol) | left
+            node = size + np.stack([gone, at, left])
+            while node[0, 0] > 1:
+                node >>= 1
+                tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+        kept = ids >= 0
+        found, ends = ids[kept].astype("<u4").tobytes(), (4 * np.cumsum(kept.sum(1))).tolist()
+        return [found[a:b] for a, b in zip([0, *ends], ends)]
+
+    def pieces(self, word: str) -> list[bytes | int]:
+        """What a text without ASCII white space is split into before merging. A
+        special token's string stands for the token, given as its id."""
         for string, number in self.special.items():
             if string in word:
                 head, tail = word.split(string, 1)
-                return [*self.encode_word(head), number, *self.encode_word(tail)]
+                return [*self.pieces(head), number, *self.pieces(tail)]
         if LATIN.fullmatch(word):
-            pieces = [p.encode() for p in PIECES.findall(word.lower())]
-        else:
-            pieces = [bytes(map(self.letters.index, p)) for p, _ in self.split(self.normalize(word))]
-        found = []
-        for piece in pieces:
-            found += self.encode_piece(piece)
-        return found
-
-    def merge_piece(self, piece: bytes) -> list[int]:
-        return self.merge([*(self.endless[b] for b in piece[:-1]), self.final[piece[-1]]])
-
-    def encode(self, text: bytes | None) -> np.ndarray:
-        return np.frombuffer(self.words.ids(text), "<u4")
+            return [p.encode() for p in PIECES.findall(word.lower())]
+        return [bytes(map(self.letters.index, p)) for p, _ in self.split(self.normalize(word))]
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        split = [self.pieces(w.decode("utf-8", "replace")) for w in words]
+        found, short = {}, {}
+        for piece in set().union(*split):
+            if isinstance(piece, int):
+                found[piece] = pack_ids([piece])
+            elif len(piece) < SHORT:
+                short.setdefault(1 << len(piece).bit_length(), []).append(piece)
+            else:
+                found[piece] = pack_ids(self.merge([*(self.endless[b] for b in piece[:-1]), self.final[piece[-1]]]))
+        for size, pieces in short.items():
+            for at in range(0, len(pieces), LEAVES // size):
+                some = pieces[at:at + LEAVES // size]
+                found.update(zip(some, self.merge_many(some, size)))
+        return [b"".join(map(found.__getitem__, parts)) for parts in split]
+
+    def encode(self, texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        return (np.frombuffer(ids, "<u4") for ids in self.words.ids(texts))
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens, separated by spaces: the file names no decoder."""
@@ -140,7 +203,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(tokenizer_file)
         for batch in batches:
-            ids = [pairs.encode(t).astype("i4") for t in batch.column(1).to_pylist()]
+            ids = [x.astype("i4") for x in pairs.encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "n_tokens", "ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(each, "doc_id long, n_tokens long, ids array<int>")
@@ -154,8 +217,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
         pairs = byte_pairs(tokenizer_file)
         for batch in batches:
             sizes, coded, decoded = [], [], []
-            for text in batch.column(1).to_pylist():
-                ids = pairs.encode(text)
+            for ids in pairs.encode(batch.column(1).to_pylist()):
                 sizes.append(len(ids))
                 coded.append(hashlib.sha256(ids).hexdigest())
                 decoded.append(hashlib.sha256(pairs.decode(ids).encode()).hexdigest())

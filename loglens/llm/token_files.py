@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -87,8 +88,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             row = [[file_no], [number], [offset], [n], [docs], [sizes], [pack(ids)]]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], names)
 
-        for file_no, doc_id, text in rows_of(batches):
-            ids = words.ids(text) + end
+        read, texts = tee(rows_of(batches))
+        # The copies of the rows are never further apart than the texts that are encoded together.
+        for (file_no, doc_id, _), ids in zip(read, words.ids(text for _, _, text in texts)):
+            ids += end
             docs.append(doc_id)
             sizes.append(len(ids) // 4)
             parts.append(ids)

@@ -7,8 +7,8 @@ its words in a row. Each Python worker keeps what it has found for recent words.
 from __future__ import annotations
 
 import os
-import struct
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -16,31 +16,42 @@ from tokenizers import Tokenizer
 
 #: Words a worker keeps, at about 200 bytes each; when full, it starts anew.
 KEPT_WORDS = 800_000
+#: Texts whose new words are encoded together have about this many bytes, or are one text.
+TOGETHER = 1 << 22
 
 
 class Words:
-    """Encodes texts word by word. An id takes four bytes, little-endian."""
+    """Encodes texts word by word. ``encode`` gives the ids of each of many words;
+    an id takes four bytes, little-endian."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]) -> None:
         self.encode, self.known = encode, {}
 
-    def ids(self, text: bytes | None) -> bytes:
-        """The ids of a whole text; none for null or empty text. Splits at ASCII
-        white space only, which every tokenizer here drops."""
-        words = (text or b"").split()
-        found = list(map(self.known.get, words))
-        if None in found:
-            new = list({w for w, ids in zip(words, found) if ids is None})
-            if len(self.known) + len(new) > KEPT_WORDS:
-                self.known, new = {}, list(set(words))
-            coded = self.encode([w.decode("utf-8", "replace") for w in new])
-            self.known.update(zip(new, (pack_ids(ids) for ids in coded)))
-            found = map(self.known.__getitem__, words)
-        return b"".join(found)
+    def ids(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
+        """The ids of each whole text, in order; none for null or empty texts.
+        Splits at ASCII white space only, which every tokenizer here drops."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append((text or b"").split())
+            size += len(text or b"")
+            if size >= TOGETHER:
+                yield from self.look_up(waiting)
+                waiting, size = [], 0
+        yield from self.look_up(waiting)
+
+    def look_up(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        words = set().union(*texts)
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > KEPT_WORDS:
+            self.known, new = {}, list(words)
+        self.known.update(zip(new, self.encode(new)))
+        ids_of = self.known.__getitem__
+        for text in texts:
+            yield b"".join(map(ids_of, text))
 
 
 def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=4)
@@ -50,7 +61,14 @@ def library_words(tokenizer_file: str) -> Words:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return Words(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode(words: list[bytes]) -> Iterator[bytes]:
+        for at in range(0, len(words), 10_000):
+            some = [w.decode("utf-8", "replace") for w in words[at:at + 10_000]]
+            for found in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield pack_ids(found.ids)
+
+    return Words(encode)
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

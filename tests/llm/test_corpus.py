@@ -71,7 +71,7 @@ def test_byte_pairs_equal_the_library(spark, docs, texts, tokenizer_file):
     odd = ["ΟΔΟΣ İstanbul ſ", "a<|endoftext|>b", "éa ́b", "\x1c x\x85y", "it's WE'LL 12345", "x" * 3000, "日本語 👍🏽"]
     for text in [*odd, *(t or "" for t in texts.values())]:
         ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert own.encode(text.encode()).tolist() == ids
+        assert next(own.encode([text.encode()])).tolist() == ids
         assert own.decode(np.array(ids, "u4")) == tokenizer.decode(ids, skip_special_tokens=False)
     got = {r.doc_id: r for r in bpe.round_trip_digests(docs, tokenizer_file).collect()}
     assert got[10].n_tokens == 0 and got[10].decoded_sha256 == hashlib.sha256(b"").hexdigest()
