@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import parsing as P
+from loglens.workspace import checkpoint_root
 
 # Agent text that marks automated clients: tool, bot and crawler names.
 AUTOMATION_PATTERN = r"(?i)(bot|crawl|spider|fetch|scrape|curl|wget|python|java/|lib/|http://|https://)"
@@ -112,8 +113,10 @@ def score_clients(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def crawler_classifier(raw: DataFrame, labels: DataFrame, min_lines: int = BUSY_LINES) -> DataFrame:
     """Score every busy client (``min_lines`` or more lines) and every
-    labelled client as crawler or person."""
-    feats = client_features(raw)
+    labelled client as crawler or person. The raw log is read once: its features
+    are kept in the checkpoint folder for training and scoring."""
+    checkpoint_root(raw.sparkSession)
+    feats = client_features(raw).checkpoint()
     model = train_crawler_model(feats, labels)
     labelled = labels.select("ip", F.lit(True).alias("_lab"))
     chosen = feats.join(labelled, "ip", "left").where((F.col("lines") >= min_lines) | F.col("_lab").isNotNull())

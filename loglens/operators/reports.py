@@ -148,13 +148,30 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def unstack_reports(stacked: DataFrame) -> dict[str, DataFrame]:
-    """Split stacked reports back into the three tables."""
-    return {
-        "visits": stacked.where(F.col("report") == "visits").select("day", "cms_id", "times"),
-        "traffic": stacked.where(F.col("report") == "traffic").select("day", "cms_id", "traffics"),
-        "city": stacked.where(F.col("report") == "city").select("day", "city", "cms_id", "times", "times_rank"),
-    }
+def stacked_reports(clean: DataFrame, n_city: int = 3) -> DataFrame:
+    """The three reports of every day, stacked as by :func:`stack_reports`, from
+    one scan of the clean log.
+
+    Hits are counted by day, city and video once. These counts are ranked as they
+    are and also summed over the cities, which gives visits and traffic.
+    """
+    counted = with_known_city(filter_day_content(clean)).groupBy("day", "city", "cms_id").agg(
+        F.count(F.lit(1)).alias("times"), F.sum("traffic").cast("bigint").alias("traffics")
+    )
+    levels = counted.groupingSets([["day", "cms_id"], ["day", "city", "cms_id"]], "day", "city", "cms_id").agg(
+        F.grouping("city").alias("_all"), F.sum("times").alias("times"), F.sum("traffics").alias("traffics")
+    )
+    ranked = rank_within(levels, ["_all", "day", "city"], [F.desc("times"), F.asc("cms_id")], "times_rank")
+
+    def row(report: str, *filled: str) -> F.Column:
+        figures = [(F.col(c) if c in filled else F.lit(None)) for c in ("times", "times_rank", "traffics")]
+        types = ("bigint", "int", "bigint")
+        return F.struct(F.lit(report).alias("report"), *(f.cast(t).alias(c) for f, t, c in zip(figures, types, ("times", "times_rank", "traffics"))))
+
+    rows = F.when(F.col("_all") == 1, F.array(row("visits", "times"), row("traffic", "traffics"))).when(
+        F.col("times_rank") <= n_city, F.array(row("city", "times", "times_rank"))
+    )
+    return ranked.select("day", "city", "cms_id", F.explode(rows).alias("_row")).select("day", "city", "cms_id", "_row.*").select(*schemas.STACKED_COLUMNS)
 
 
 # Published-table rules: primary keys and column widths.

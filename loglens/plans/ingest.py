@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions import parsing as P
 from loglens.operators import cleaning as C
-from loglens.operators import crawler, geo, quality
-from loglens.operators.reports import daily_city_video_visits, filter_day_content, top_videos_per_city
+from loglens.operators import completeness, crawler, geo, quality
+from loglens.operators.reports import daily_city_video_visits, filter_day_content, stacked_reports, top_videos_per_city
 from loglens.plans import jobs
 from loglens.plans.resumable import ingested_clean_log, resumable_raw_ingest
 from loglens.sources import files
@@ -235,3 +235,16 @@ def hourly_clean_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_folder(spark, "hourly")
     files.sink_clean_by_hour(T.clean_log(spark, data_dir), out)
     return files.scan_clean_by_hour(spark, out)
+
+
+def check_log_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every server and hour, whether its log file arrived and what it lacks."""
+    return completeness.check_log_completeness(T.raw_log(spark, data_dir))
+
+
+def reports_from_log_files(spark: SparkSession, log_folder: str, ranges: DataFrame) -> DataFrame:
+    """From a folder of text log files to the three daily video reports, by way of
+    a day-partitioned clean log and a quarantine."""
+    out = new_folder(spark, "from-log-files")
+    jobs.raw_to_clean_job(files.scan_raw_log(spark, log_folder), ranges, f"{out}/clean", f"{out}/quarantine")
+    return stacked_reports(files.scan_clean_log(spark, f"{out}/clean"))

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import behaviour, insights, reports, sketches, trends
+from loglens.operators import audience, behaviour, insights, reports, sketches, trends
 from loglens.operators import geo
+from loglens.sources import mysqlfiles
 from loglens.sources import tables as T
+from loglens.workspace import new_folder
 
 # Day answered by the SQL form of the visit report.
 SQL_REPORT_DAY = "20240214"
@@ -74,7 +76,7 @@ def video_visits_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_reports_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports for every day of the clean log, stacked."""
-    return reports.stack_reports(reports.compute_reports(T.clean_log(spark, data_dir)))
+    return reports.stacked_reports(T.clean_log(spark, data_dir))
 
 
 def reconcile_published_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,3 +198,26 @@ def validate_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_adjacent_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.merge_adjacent_ranges(T.ip_ranges(spark, data_dir))
+
+
+def article_to_video_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each article's readers watches a video later that day."""
+    return audience.article_to_video_conversion(T.clean_log(spark, data_dir))
+
+
+def client_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the clients first seen on a day come back later."""
+    return audience.client_retention_cohorts(T.clean_log(spark, data_dir))
+
+
+def watch_time_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long clients stay with each video."""
+    return audience.watch_time_per_video(T.clean_log(spark, data_dir))
+
+
+def export_reports_for_mysql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three reports as text files that MySQL loads in bulk; return
+    their lines."""
+    stacked = reports.stacked_reports(T.clean_log(spark, data_dir))
+    mysqlfiles.write_load_files(stacked, new_folder(spark, "mysql-load"))
+    return mysqlfiles.report_lines(stacked)
