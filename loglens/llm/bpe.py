@@ -20,10 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loglens.llm.words import Words, pack_ids
+from loglens.llm.words import LATIN, Words, pack_ids
 
-#: Letters whose lower case and composed form don't depend on their neighbours; the library treats all other words.
-LATIN = regex.compile("[!-~\u00c0-\u012f\u0131-\u0148\u014a-\u017e]+")
 #: How the tokenizer file splits words.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 NONE = 1 << 62

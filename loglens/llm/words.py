@@ -6,13 +6,21 @@ its words in a row. Each Python worker keeps what it has found for recent words.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
+
+#: Letters whose lower case and composed form don't depend on their neighbours.
+LATIN = regex.compile("[!-~\u00c0-\u012f\u0131-\u0148\u014a-\u017e]+")
 
 #: Words a worker keeps, at about 200 bytes each; when full, it starts anew.
 KEPT_WORDS = 800_000
@@ -39,7 +47,7 @@ class Words:
                 waiting, size = [], 0
         yield from self.look_up(waiting)
 
-    def look_up(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+    def look_up(self, texts: list[list[bytes]] | list[list[str]]) -> Iterator[bytes]:
         words = set().union(*texts)
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KEPT_WORDS:
@@ -56,17 +64,42 @@ def pack_ids(ids: list[int]) -> bytes:
 
 @lru_cache(maxsize=4)
 def library_words(tokenizer_file: str) -> Words:
-    """Ids as the tokenizers library gives them, without special tokens added."""
+    """Ids as the tokenizers library gives them, without special tokens added, for a
+    file that lower-cases, splits by a pattern and marks the ends of words.
+
+    Words of plain Latin letters are split here, which leaves the library's merges
+    as the only cost; it does all steps for the others.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    whole = Tokenizer.from_file(tokenizer_file)
+    whole.no_truncation()
+    whole.no_padding()
+    stored = json.loads(whole.to_str())
+    split = regex.compile(stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+    special = regex.compile("|".join(regex.escape(x["content"]) for x in stored["added_tokens"]) or "(?!)")
+    suffix, vocab = stored["model"]["end_of_word_suffix"], whole.get_vocab()
+    ends_piece = np.zeros(1 + max(vocab.values()), bool)
+    ends_piece[[number for token, number in vocab.items() if token.endswith(suffix)]] = True
+    merges = Tokenizer(whole.model)
+    merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+
+    def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(pieces), 2000):
+            ids = np.array(merges.encode_batch_fast([" ".join(pieces[at:at + 2000])], add_special_tokens=False)[0].ids, "<u4")
+            stops, coded = (4 * (np.flatnonzero(ends_piece[ids]) + 1)).tolist(), ids.tobytes()
+            yield from (coded[a:b] for a, b in zip([0, *stops], stops))
+
+    pieces = Words(encode_pieces)
 
     def encode(words: list[bytes]) -> Iterator[bytes]:
-        for at in range(0, len(words), 10_000):
-            some = [w.decode("utf-8", "replace") for w in words[at:at + 10_000]]
-            for found in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield pack_ids(found.ids)
+        some = [w.decode("utf-8", "replace") for w in words]
+        latin = [w for w in some if LATIN.fullmatch(w) and not special.search(w)]
+        found = dict(zip(latin, pieces.look_up([split(w.lower()) for w in latin])))
+        others = [w for w in some if w not in found]
+        for at in range(0, len(others), 10_000):
+            batch = others[at:at + 10_000]
+            found.update((w, pack_ids(e.ids)) for w, e in zip(batch, whole.encode_batch_fast(batch, add_special_tokens=False)))
+        return map(found.__getitem__, some)
 
     return Words(encode)
 
