@@ -23,11 +23,20 @@ from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 LATIN = regex.compile("[!-~\u00c0-\u012f\u0131-\u0148\u014a-\u017e]+")
 
 #: Words a worker keeps, at about 200 bytes each; when full, it starts anew.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 500_000
 #: Texts whose new words are encoded together have about this many bytes, or are one text.
 TOGETHER = 1 << 22
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """A text's words, split at ASCII white space, which every tokenizer here drops.
+    A-Z become lower case, as the tokenizers would make them, unless the text has
+    combining marks, which compose otherwise with capitals, or special tokens."""
+    if b"\xcc" in text or b"\xcd" in text or b"<|" in text:
+        return text.split()
+    return text.lower().split()
+
+
 class Words:
     """Encodes texts word by word. ``encode`` gives the ids of each of many words;
     an id takes four bytes, little-endian."""
@@ -36,11 +45,10 @@ class Words:
         self.encode, self.known = encode, {}
 
     def ids(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
-        """The ids of each whole text, in order; none for null or empty texts.
-        Splits at ASCII white space only, which every tokenizer here drops."""
+        """The ids of each whole text, in order; none for null or empty texts."""
         waiting, size = [], 0
         for text in texts:
-            waiting.append((text or b"").split())
+            waiting.append(words_of(text or b""))
             size += len(text or b"")
             if size >= TOGETHER:
                 yield from self.look_up(waiting)
