@@ -169,6 +169,23 @@ def assess_formatted_lines(tsv: DataFrame, site_prefix: str = P.DEFAULT_SITE_PRE
     return fence(out, tsv.columns, parsed)
 
 
+def assess_clean_rows(clean: DataFrame, site_prefix: str = P.DEFAULT_SITE_PREFIX) -> DataFrame:
+    """Judge clean-log rows anew from ``url``, ``traffic``, ``ip`` and ``time``.
+
+    Adds ``status`` and replaces ``cms_type``, ``cms_id`` and ``day``; the stored
+    ones are in ``old_cms_type``, ``old_cms_id``, ``old_city`` and ``old_day``.
+    ``traffic`` is a number already and isn't checked.
+    """
+    derived = ("cms_type", "cms_id", "city", "day")
+    kept = clean.select("url", "traffic", "ip", "time", *(F.col(c).alias(f"old_{c}") for c in derived))
+    missing = F.lit(False)
+    for c in ("time", "url", "ip"):
+        missing = missing | (F.coalesce(c, F.lit("")) == "")
+    status = F.when(missing, P.MISSING_FIELD).when(~F.col("url_valid"), P.BAD_CMS_ID).otherwise(CLEAN)
+    staged = P.with_url_classes(kept, "url", site_prefix).withColumns({"status": status, "day": P.day_of(F.col("time"))})
+    return fence(staged, kept.columns, ["cms_type", "cms_id", "status", "day"])
+
+
 def accepted_rows(assessed: DataFrame, ranges: DataFrame, default_city: str = "unknown", **join_opts) -> DataFrame:
     """Accepted rows as clean-log rows, each located in exactly one city."""
     good = assessed.where(F.col("status") == CLEAN)

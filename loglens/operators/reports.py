@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens import schemas
+from loglens.workspace import checkpoint_root
 
 VIDEO = "video"
 ARTICLE = "article"
@@ -98,34 +99,29 @@ def top_videos_per_city(city_visits: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("day", "city", "cms_id", "times", "times_rank")
 
 
-def top_videos_by_visits(visits: DataFrame, n: int | None = None) -> DataFrame:
-    """Visits ordered by day, falling visits and id; with ``n``, each day's
-    first ``n`` numbered in ``rank``."""
-    if n is None:
-        return visits.orderBy("day", F.desc("times"), "cms_id")
-    return top_n_within(visits, ["day"], [F.desc("times"), F.asc("cms_id")], n)
+def report_counts(clean: DataFrame, day: str | None = None) -> DataFrame:
+    """Hits and bytes by day, city and video (``times``, ``traffics``), from which
+    all three reports follow. Only the columns that they use are read."""
+    return with_known_city(filter_day_content(clean, day)).groupBy("day", "city", "cms_id").agg(
+        F.count(F.lit(1)).alias("times"), F.sum("traffic").cast("bigint").alias("traffics")
+    )
 
 
-def top_videos_by_traffic(traffic: DataFrame, n: int | None = None) -> DataFrame:
-    """Traffic ordered by day, falling bytes and id; with ``n``, each day's
-    first ``n`` numbered in ``rank``."""
-    if n is None:
-        return traffic.orderBy("day", F.desc("traffics"), "cms_id")
-    return top_n_within(traffic, ["day"], [F.desc("traffics"), F.asc("cms_id")], n)
+def reports_from_counts(counts: DataFrame, n_city: int = 3) -> dict[str, DataFrame]:
+    """The three reports from :func:`report_counts`."""
+    by_video = counts.groupBy("day", "cms_id")
+    return {
+        "visits": by_video.agg(F.sum("times").cast("bigint").alias("times")),
+        "traffic": by_video.agg(F.sum("traffics").cast("bigint").alias("traffics")),
+        "city": top_videos_per_city(counts, n_city),
+    }
 
 
 def compute_reports(clean: DataFrame, day: str | None = None, n_city: int = 3) -> dict[str, DataFrame]:
-    """The three reports of one day (or every day) of the clean log.
-
-    Only the four columns the reports use are read, so the scan prunes the
-    rest. Callers that run all three may persist the slice first.
-    """
-    hits = filter_day_content(clean, day).select("day", "city", "cms_id", "traffic")
-    return {
-        "visits": daily_video_visits(hits),
-        "traffic": daily_video_traffic(hits),
-        "city": top_videos_per_city(daily_city_video_visits(hits), n_city),
-    }
+    """The three reports of one day (or every day) of the clean log, as frames of
+    their own. The log is read once: its counts are kept in the checkpoint folder."""
+    checkpoint_root(clean.sparkSession)
+    return reports_from_counts(report_counts(clean, day).checkpoint(), n_city)
 
 
 def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
@@ -155,10 +151,7 @@ def stacked_reports(clean: DataFrame, n_city: int = 3) -> DataFrame:
     Hits are counted by day, city and video once. These counts are ranked as they
     are and also summed over the cities, which gives visits and traffic.
     """
-    counted = with_known_city(filter_day_content(clean)).groupBy("day", "city", "cms_id").agg(
-        F.count(F.lit(1)).alias("times"), F.sum("traffic").cast("bigint").alias("traffics")
-    )
-    levels = counted.groupingSets([["day", "cms_id"], ["day", "city", "cms_id"]], "day", "city", "cms_id").agg(
+    levels = report_counts(clean).groupingSets([["day", "cms_id"], ["day", "city", "cms_id"]], "day", "city", "cms_id").agg(
         F.grouping("city").alias("_all"), F.sum("times").alias("times"), F.sum("traffics").alias("traffics")
     )
     ranked = rank_within(levels, ["_all", "day", "city"], [F.desc("times"), F.asc("cms_id")], "times_rank")

@@ -177,6 +177,14 @@ def merge_live_into_clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.scan_clean_log(spark, f"{out}/clean")
 
 
+def reprocess_historic_clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of the historic clean log by today's cleaning rules."""
+    out = new_folder(spark, "reprocessed")
+    files.sink_clean_by_day(T.clean_log(spark, data_dir), f"{out}/clean", overwrite="static")
+    jobs.reprocess_clean_job(spark, f"{out}/clean", T.ip_ranges(spark, data_dir), f"{out}/quarantine")
+    return files.scan_clean_log(spark, f"{out}/clean")
+
+
 def resume_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest raw lines in hourly arrival batches, stop halfway, resume,
     and return the resulting clean log."""

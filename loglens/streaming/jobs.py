@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loglens import schemas
 from loglens.functions import parsing as P
@@ -32,6 +33,8 @@ from loglens.operators.quality import with_log_lag
 from loglens.operators.reports import stack_reports, top_videos_per_city
 
 BATCH_COL = "stream_batch"
+# Rows passed by the deduplication, with their partition columns.
+_PASSED = StructType([*schemas.RAW_LOG.fields, StructField("file_hour", StringType()), StructField(BATCH_COL, LongType())])
 
 
 def read_raw_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -102,14 +105,31 @@ def stream_raw_to_clean(
     return _run(raw_stream.writeStream.foreachBatch(handle), checkpoint)
 
 
-def stream_dedup_redelivery(raw_stream: DataFrame, out_path: str, checkpoint: str, delay: str = "1 hour") -> StreamingQuery:
-    """Pass each (source_file, line_no) once. Copies are re-delivered close
-    together in arrival time, so the dedup state is kept only for
-    ``delay`` of ``received_at``."""
-    deduped = raw_stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(
-        ["source_file", "line_no"]
-    )
-    return _run(deduped.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
+def stream_dedup_redelivery(raw_stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Pass each (source_file, line_no) once, however late it or its copies arrive.
+
+    What has passed is stored by the hour in the log file's name, and a batch is
+    compared with the stored lines of its own hours only, so no state is kept and
+    nothing is dropped for being late. :func:`read_deduplicated` reads the result.
+    """
+    spark, keys = raw_stream.sparkSession, ["source_file", "line_no"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        hour = F.regexp_extract("source_file", r"\.(\d+)$", 1)
+        new = batch.withColumn("file_hour", F.when(hour != "", hour).otherwise("none")).dropDuplicates(keys)
+        if batch_id > 0:
+            # Rows that this batch wrote before a restart don't count: they are replaced.
+            hours = [r.file_hour for r in new.select("file_hour").distinct().collect()]
+            passed = spark.read.schema(_PASSED).parquet(out_path).where(F.col("file_hour").isin(hours) & (F.col(BATCH_COL) < batch_id)).select(*keys)
+            new = new.join(passed, [new[c].eqNullSafe(passed[c]) for c in keys], "left_anti")
+        _write_batch(new, batch_id, out_path, ("file_hour",))
+
+    return _run(raw_stream.writeStream.foreachBatch(handle), checkpoint)
+
+
+def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
+    """The raw rows that :func:`stream_dedup_redelivery` has passed so far."""
+    return spark.read.schema(_PASSED).parquet(path).select(*schemas.RAW_LOG.names)
 
 
 def stream_late_line_alerts(
@@ -319,6 +339,7 @@ __all__ = [
     "latest_rows",
     "stream_raw_to_clean",
     "stream_dedup_redelivery",
+    "read_deduplicated",
     "stream_late_line_alerts",
     "stream_reject_monitor",
     "stream_video_visits_5min",

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loglens import schemas
+from loglens.operators.reports import compute_reports
 from loglens.plans import jobs
 from loglens.plans.resumable import ingested_clean_log, resumable_raw_ingest
 from loglens.sources import files
@@ -136,3 +138,38 @@ def test_statements_quote_names_by_database(spark):
     assert _ddl("visits", "t", 64, mysql.quote).startswith("CREATE TABLE t (`day` VARCHAR(10) NOT NULL")
     derby = ReportDatabase(spark, derby_url("unused"))
     assert '"day" VARCHAR(10)' in _ddl("visits", "t", 64, derby.quote)
+
+
+def test_reprocessing_repairs_only_wrong_days(spark, tmp_out):
+    # Made-up rows for the test: url, type, id, bytes, address, city, time, day.
+    site = "http://www.example.com/"
+    right = (site + "video/1", "video", 1, 5, "10.0.0.1", "A", "2024-02-01 10:00:00", "20240201")
+    rows = [
+        right, right,
+        (site + "video/2/", "vid", 7, None, "10.0.0.9", None, "2024-02-02 10:00:00", "20240202"),
+        (site + "video/3", "video", 3, 5, "10.0.0.1", "A", "2024-02-02 11:00:00", "20240209"),  # the only row of its day
+        ("http://m.example.com/video/4", "ideo", 4, 5, "x", "A", "2024-02-03 10:00:00", None),
+        (site + "video/x", "video", 5, 5, "10.0.0.1", "A", "2024-02-04 10:00:00", "20240204"),
+        ("", "", 0, 5, "10.0.0.1", "A", "2024-02-04 10:00:00", "20240204"),
+    ]
+    files.sink_clean_by_day(spark.createDataFrame(rows, schemas.CLEAN_LOG), f"{tmp_out}/c")
+    ranges = spark.createDataFrame([(167772161, 167772162, "A")], schemas.IP_RANGES)
+    days = jobs.reprocess_clean_job(spark, f"{tmp_out}/c", ranges, f"{tmp_out}/q")
+    assert set(days) == {"20240202", "20240209", None, "20240203", "20240204"}
+    want = [
+        right, right,
+        (site + "video/2/", "video", 2, None, "10.0.0.9", "unknown", "2024-02-02 10:00:00", "20240202"),
+        (site + "video/3", "video", 3, 5, "10.0.0.1", "A", "2024-02-02 11:00:00", "20240202"),
+        ("http://m.example.com/video/4", "", 0, 5, "x", "unknown", "2024-02-03 10:00:00", "20240203"),
+    ]
+    for _ in range(2):
+        assert sorted(map(str, map(tuple, files.scan_clean_log(spark, f"{tmp_out}/c").collect()))) == sorted(map(str, want))
+        assert sorted(r.reason for r in files.scan_quarantine(spark, f"{tmp_out}/q").collect()) == ["bad_cms_id", "missing_field"]
+        again = jobs.reprocess_clean_job(spark, f"{tmp_out}/c", ranges, f"{tmp_out}/q")
+        assert again == []
+
+
+def test_reports_read_the_log_once(spark, small_dir):
+    reports = compute_reports(T.clean_log(spark, small_dir))
+    for report in reports.values():
+        assert "clean_access" not in report._jdf.queryExecution().executedPlan().toString()

@@ -31,3 +31,15 @@ def test_stream_clean_and_alerts_over_two_landings(spark, small_dir, tmp_out):
     alerts = spark.read.parquet(f"{tmp_out}/alerts").count()
     assert alerts == with_log_lag(raw).where(F.col("lag") > 3600).count()
     assert schemas.CLEAN_COLUMNS == files.scan_clean_log(spark, f"{tmp_out}/clean").columns
+
+
+def test_each_line_passes_once_however_late(spark, tmp_out):
+    # Made-up lines for the test; the second landing brings an old copy and an old line that is new.
+    name, landing = "logs/a/access.log.2024030401", f"{tmp_out}/landing"
+    landings = [[(name, 1, "x", 9), (name, 1, "x", 9), (None, None, "y", 9)], [(name, 1, "x", 1), (name, 2, "x", 1), (None, None, "y", 9)]]
+    for rows in landings:
+        df = spark.createDataFrame(rows, "source_file string, line_no bigint, line string, day int")
+        df.select("source_file", "line_no", "line", F.timestamp_seconds(F.col("day") * 86400).alias("received_at")).coalesce(1).write.mode("append").parquet(landing)
+        S.stream_dedup_redelivery(S.read_raw_stream(spark, landing), f"{tmp_out}/out", f"{tmp_out}/ck").awaitTermination()
+    got = [(r.source_file, r.line_no) for r in S.read_deduplicated(spark, f"{tmp_out}/out").collect()]
+    assert sorted(got, key=str) == sorted([(name, 1), (name, 2), (None, None)], key=str)
