@@ -185,6 +185,21 @@ def test_junk_reads_worse(spark, no_docs):
     assert quality.keep_good(no_docs, labels).count() == 0
 
 
+def test_clean_text_stays_in_languages_with_few_labels(spark):
+    # Words, languages and junk are made up for the test.
+    draw = random.Random(8)
+    letters = {"en": "abcde", "fr": "fghij", None: "klmno", "ja": "あいうえお"}
+    words = {lang: ["".join(draw.choices(a, k=4)) for _ in range(50)] for lang, a in letters.items()}
+    langs = ["en"] * 500 + ["fr"] * 60 + [None] * 60 + ["ja"] * 60
+    rows = [(i, " ".join(draw.choices(words[lang], k=draw.randint(20, 120))), lang) for i, lang in enumerate(langs)]
+    junk = [(1000 + i, "".join(draw.choices("XYZ!#%", k=400)), lang) for i, lang in enumerate(["en", "fr", None] * 5)]
+    labels = spark.createDataFrame([(i, 1) for i in [*range(0, 500, 2), *range(500, 504), *range(560, 563)]], "doc_id int, quality int")
+    judged = quality.judge(spark.createDataFrame(rows + junk, "doc_id long, text string, lang string"), labels).collect()
+    assert len(judged) == len(rows + junk)
+    assert all(r.keep for r in judged if 500 <= r.doc_id < 1000) and not any(r.keep for r in judged if r.doc_id >= 1000)
+    assert {r.limit for r in judged if r.lang == "ja"} == {None}
+
+
 def test_mix_meets_its_targets(spark, docs, no_docs, texts):
     sizes = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("s"), F.least(F.col("id") % 7, F.lit(3)))).alias("source"), (F.col("id") % 40).alias("size"))
     rows = mixing.mix(sizes, ["doc_id"]).collect()
