@@ -24,7 +24,7 @@ KINDS = [
     ("access", "AKIA[A-Z0-9]{12,}", "identifier"),
     ("hex", "[0-9a-f]{32,}", None),
     ("user", r"(?i)(?:user(?:name)?|login|client_?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.@=-]{3,}", "weak"),
-    ("key", r"(?<![A-Za-z0-9+/=_.-])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_.-])", "weak"),
+    ("key", r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[0-9])[A-Za-z0-9+/]{40}(?!\.?[A-Za-z0-9+/=_-])", "weak"),
     ("endpoint", r"""(?i)(?:https?|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|s3a?)://[^\x00-\x20"'<>]+""", "weak"),
 ]
 MASK = "[secret]"

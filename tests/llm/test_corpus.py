@@ -152,6 +152,17 @@ def test_secrets_and_their_other_halves(spark, no_docs):
     assert credentials.find_secrets(no_docs).count() == 0
 
 
+def test_key_pairs_in_settings_and_sentences(spark):
+    # All credentials here are made up for the test.
+    key, bare = "AKIA" + "Q7" * 8, "aB3" + "xY9z" * 9 + "q"
+    texts = [f"AWS_ACCESS_KEY_ID={key}\nAWS_SECRET_ACCESS_KEY={bare}\n", f"Use {key} with {bare}. Then go on.", f"{key} {bare}.{bare}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in credentials.mask_secrets(frame).collect()}
+    assert masked[0] == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\n"
+    assert masked[1] == "Use [secret] with [secret]. Then go on."
+    assert masked[2] == f"[secret] {bare}.{bare}"
+
+
 def test_byte_model_is_a_distribution(texts):
     corpus = [(t or "").encode() for t in texts.values()]
     codes, n = np.unique(byte_codes(corpus, ppm.ORDER)[0], return_counts=True)
