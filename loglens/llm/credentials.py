@@ -1,11 +1,11 @@
 """Secrets in texts, with weak candidates confirmed by their other half.
 
 Three kinds are secrets on their own: assignments to a name like "password",
-access key ids, and long hexadecimal strings. Others mean little alone and are
-reported only near a part that completes them: a bare 40-character key or a
-"user=" assignment near an access key id or an assigned secret, and an endpoint's
-address near either. "Near" means that the starts are at most REACH code points
-apart.
+access key ids, and long hexadecimal strings. Others mean little alone: a "user="
+assignment identifies, a bare 40-character key is a secret, and an address is an
+endpoint. They are reported only near a part of another role, which may itself be
+weak, or near an access key id or an assigned secret. "Near" means that the starts
+are at most REACH code points apart.
 
 Everything runs as column expressions. The interval join is a window over each
 text's parts in order of their starts, so a text full of parts makes no pairs.
@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 REACH = 200
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-#: Kind, pattern, role. The order is that of kinds that start together.
+#: Kind, pattern, role. The order is that of kinds that start together; the first STRONG are secrets on their own.
 KINDS = [
     ("assign", ASSIGN, "secret"),
     ("access", "AKIA[A-Z0-9]{12,}", "identifier"),
     ("hex", "[0-9a-f]{32,}", None),
-    ("user", r"(?i)(?:user(?:name)?|login|client_?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.@=-]{3,}", "weak"),
-    ("key", r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[0-9])[A-Za-z0-9+/]{40}(?!\.?[A-Za-z0-9+/=_-])", "weak"),
-    ("endpoint", r"""(?i)(?:https?|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|s3a?)://[^\x00-\x20"'<>]+""", "weak"),
+    ("user", r"(?i)(?:user(?:name)?|login|client_?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.@=-]{3,}", "identifier"),
+    ("key", r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[0-9])[A-Za-z0-9+/]{40}(?!\.?[A-Za-z0-9+/=_-])", "secret"),
+    ("endpoint", r"""(?i)(?:https?|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|s3a?)://[^\x00-\x20"'<>]+""", "endpoint"),
 ]
+STRONG = 3
 MASK = "[secret]"
 
 
@@ -70,8 +71,12 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None
 
     role = F.get(F.array(*(F.lit(r) for _, _, r in KINDS)), F.col("number"))
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-REACH, REACH)
-    identifiers, secrets = (F.count(F.when((F.col("number") >= 0) & (role == r), 1)).over(near) for r in ("identifier", "secret"))
-    completed = F.when(role == "weak", identifiers + secrets > 0).otherwise(True)
+    own_role, any_role = F.lit(0), F.lit(0)
+    for r in ("identifier", "secret", "endpoint"):
+        n = F.count(F.when((F.col("number") >= 0) & (role == r), 1)).over(near)
+        own_role, any_role = F.when(role == r, n).otherwise(own_role), any_role + n
+    strong = F.count(F.when(F.col("number").between(0, STRONG - 1) & role.isNotNull(), 1)).over(near)
+    completed = (F.col("number") < STRONG) | (any_role > own_role) | (strong > 0)
     kind = F.get(F.array(*(F.lit(k) for k, _, _ in KINDS)), F.col("number"))
     linked = rows.withColumn("reported", F.when(F.col("number") >= 0, completed)).withColumn("kind", F.when(F.col("number") >= 0, kind))
     found = F.collect_list(F.when(F.col("reported"), F.struct("start", "number", "end", "kind", "string")))

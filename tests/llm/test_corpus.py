@@ -163,6 +163,16 @@ def test_key_pairs_in_settings_and_sentences(spark):
     assert masked[2] == f"[secret] {bare}.{bare}"
 
 
+def test_weak_parts_complete_each_other(spark):
+    # All credentials here are made up for the test.
+    parts = {"user": "user=deploy7", "key": "aB3" + "xY9z" * 9 + "q", "endpoint": "https://db.example.com/x"}
+    sets = [("user", "key", "endpoint"), ("user", "key"), ("key", "endpoint"), ("user", "endpoint"), ("user", "user"), ("key", "key"), ("endpoint",)]
+    texts = [" ".join(parts[k] for k in kinds) for kinds in sets] + [parts["user"] + " " * 300 + parts["key"]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [x.kind for x in r.secrets] for r in credentials.find_secrets(frame).collect()}
+    assert [found[i] for i in range(len(texts))] == [*map(list, sets[:4]), [], [], [], []]
+
+
 def test_byte_model_is_a_distribution(texts):
     corpus = [(t or "").encode() for t in texts.values()]
     codes, n = np.unique(byte_codes(corpus, ppm.ORDER)[0], return_counts=True)
