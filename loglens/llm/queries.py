@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, credentials, mixing, ppm, quality, repeats, simhash, token_files, vector_dedup, vector_search
+from loglens.llm import bpe, centroids, contamination, credentials, mixing, ppm, quality, repeats, simhash, token_files, vector_dedup, vector_search
 from loglens.workspace import new_folder
 
 
@@ -81,3 +82,29 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages that occurred before."""
     return repeats.remove_repeats(table(spark, data_dir, "documents")).drop("spans")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and of which."""
+    found = contamination.find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), ["doc_id"])
+    return found.select("doc.doc_id", "leak.n_words", "leak.n_hit", F.size("leak.items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "leak.items"), 256).alias("items_sha256"), (F.col("leak.n_hit") > 0).alias("contaminated"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of embeddings after ten rounds, with how tight they are. They
+    start from the vectors whose ids have the smallest digests."""
+    vectors = table(spark, data_dir, "embeddings")
+    digest = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found, ends = centroids.cluster(vectors, centroids.first_by(vectors, digest, 8, "embedding", 64), 10, "vec_id", "embedding")
+    folder = new_folder(spark, "clusters")
+    found.write.parquet(folder)
+    found = spark.read.parquet(folder)
+    # One row for each cluster.
+    spread = F.when(F.count_if(F.col("distance").isNull()) == 0, F.sum(F.col("distance").cast("decimal(38,0)")))
+    tight = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(spread.alias("inertia")).collect()}
+    total = None if None in tight.values() else sum(tight.values())
+    digests = {c: hashlib.sha256(",".join(map(str, place)).encode()).hexdigest() for c, place in enumerate(ends)}
+    sums = spark.createDataFrame([(c, inertia, total, digests[c]) for c, inertia in tight.items()], "cluster int, cluster_inertia decimal(38,0), inertia decimal(38,0), centroid_sha256 string")
+    return found.withColumnRenamed("id", "vec_id").join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", *(F.col(c).try_cast("long").alias(c) for c in ("cluster_inertia", "inertia")), "centroid_sha256")
