@@ -26,14 +26,14 @@ class OverlappingRangesError(ValueError):
     """Raised when two address ranges share an address."""
 
 
+def bounded_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges with both bounds and ``ip_start <= ip_end``, with or without a city."""
+    return ranges.where(F.col("ip_start") <= F.col("ip_end"))
+
+
 def usable_ranges(ranges: DataFrame) -> DataFrame:
     """Ranges with no null column and ``ip_start <= ip_end``."""
-    return ranges.where(
-        F.col("ip_start").isNotNull()
-        & F.col("ip_end").isNotNull()
-        & F.col("city").isNotNull()
-        & (F.col("ip_start") <= F.col("ip_end"))
-    )
+    return bounded_ranges(ranges).where(F.col("city").isNotNull())
 
 
 def block_listed_ranges(ranges: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
@@ -106,8 +106,8 @@ def enrich_ip_city(
 
 
 def overlapping_pair_count(ranges: DataFrame) -> DataFrame:
-    """One row, ``overlapping_pairs``: unordered pairs of distinct usable
-    ranges that share an address, counted without pairing ranges.
+    """One row, ``overlapping_pairs``: unordered pairs of distinct ranges, named
+    or not, that share an address, counted without pairing ranges.
 
     A pair overlaps exactly when the later-starting range's first address
     lies inside the other one. So for every range start ``p`` it is enough
@@ -116,7 +116,7 @@ def overlapping_pair_count(ranges: DataFrame) -> DataFrame:
     earlier block enter at the block's first address). Ranges with equal
     starts always overlap and are counted per start value.
     """
-    r = usable_ranges(ranges).select("ip_start", "ip_end")
+    r = bounded_ranges(ranges).select("ip_start", "ip_end")
     bits = BLOCK_BITS
     listed = r.select(
         "ip_start", "ip_end", F.explode(F.sequence(F.shiftright("ip_start", bits), F.shiftright("ip_end", bits))).alias("blk")
@@ -145,9 +145,9 @@ def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
     """One-row health check of a range table.
 
     ``ranges`` rows; ``reversed`` rows with ``ip_start > ip_end``;
-    ``overlapping_pairs`` unordered pairs of distinct usable rows sharing an
+    ``overlapping_pairs`` unordered pairs of distinct other rows sharing an
     address (see :func:`overlapping_pair_count`); ``null_rows`` rows with a
-    null column; ``covered`` addresses summed over usable rows.
+    null column; ``covered`` addresses summed over rows that aren't reversed.
     """
     pairs = overlapping_pair_count(ranges)
     marks = ranges.select("ip_start", "ip_end", "city", F.lit(None).cast("bigint").alias("pairs")).unionByName(
@@ -160,14 +160,14 @@ def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
     )
     row = F.col("pairs").isNull()
     any_null = F.col("ip_start").isNull() | F.col("ip_end").isNull() | F.col("city").isNull()
-    usable_row = row & ~any_null & (F.col("ip_start") <= F.col("ip_end"))
+    bounded = row & (F.col("ip_start") <= F.col("ip_end"))
     return marks.agg(
         F.count_if(row).cast("bigint").alias("ranges"),
         F.count_if(row & (F.col("ip_start") > F.col("ip_end"))).cast("bigint").alias("reversed"),
         F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("overlapping_pairs"),
         F.count_if(row & any_null).cast("bigint").alias("null_rows"),
         F.coalesce(
-            F.sum(F.when(usable_row, F.col("ip_end") - F.col("ip_start") + 1)), F.lit(0)
+            F.sum(F.when(bounded, F.col("ip_end") - F.col("ip_start") + 1)), F.lit(0)
         ).cast("bigint").alias("covered"),
     )
 

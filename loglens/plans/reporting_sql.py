@@ -224,13 +224,13 @@ VALIDATE_IP_RANGES_SQL = """
 SELECT (SELECT count(*) FROM ip_ranges)::BIGINT AS ranges,
        (SELECT count(*) FROM ip_ranges WHERE ip_start > ip_end)::BIGINT AS reversed,
        (SELECT count(*) FROM (SELECT row_number() OVER () AS id, * FROM ip_ranges
-                              WHERE ip_start <= ip_end AND city IS NOT NULL) a
+                              WHERE ip_start <= ip_end) a
           JOIN (SELECT row_number() OVER () AS id, * FROM ip_ranges
-                WHERE ip_start <= ip_end AND city IS NOT NULL) b
+                WHERE ip_start <= ip_end) b
           ON a.id < b.id AND a.ip_start <= b.ip_end AND b.ip_start <= a.ip_end)::BIGINT AS overlapping_pairs,
        (SELECT count(*) FROM ip_ranges WHERE ip_start IS NULL OR ip_end IS NULL OR city IS NULL)::BIGINT AS null_rows,
        (SELECT coalesce(sum(ip_end - ip_start + 1), 0) FROM ip_ranges
-         WHERE ip_start <= ip_end AND city IS NOT NULL)::BIGINT AS covered
+         WHERE ip_start <= ip_end)::BIGINT AS covered
 """
 
 RECONCILE_PUBLISHED_VISITS_SQL = f"""

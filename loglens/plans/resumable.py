@@ -1,7 +1,7 @@
 """Ingesting raw lines in arrival order, in batches that can stop and resume.
 
-Batches are the hours of ``received_at`` (UTC). Each batch is cleaned and
-written by one job into its own sub-partitions
+Batches are the hours of ``received_at`` (UTC), begun in order of arrival, several at
+once. Each batch is cleaned and written by one job into its own sub-partitions
 ``outcome=<clean|rejected>/day=<d>/ingest_batch=<yyyyMMddHH>`` with dynamic
 partition overwrite, so rerunning a batch replaces exactly its own files:
 a crash between writing a batch and recording it can never duplicate rows.
@@ -17,8 +17,10 @@ other hours.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from loglens.functions import parsing as P
 from loglens.operators import cleaning as C
 from loglens.operators.geo import assert_disjoint_ranges, enrich_ip_city, fits_broadcast
 from loglens.sources import files
+from loglens.workspace import checkpoint_root
 
 
 @dataclass
@@ -74,15 +77,20 @@ def resumable_raw_ingest(
     tz: str = P.DEFAULT_TZ,
     max_batches: int | None = None,
     stop_after_fraction: float | None = None,
+    at_once: int = 8,
 ) -> IngestProgress:
     """Clean raw lines hour by hour into ``out/rows``, recording each hour in
     ``out/progress`` once it is written.
 
     ``max_batches`` (or ``stop_after_fraction`` of the pending batches) stops the
     run after that many batches, as an interrupted run would; calling again with
-    the same ``out`` resumes after the last recorded batch.
+    the same ``out`` takes up the batches that aren't recorded. ``at_once`` batches
+    run side by side, since one hour alone leaves most of a cluster idle; if one
+    fails, those under way end, no new one begins, and the error is raised.
     """
     assert_disjoint_ranges(ranges)
+    checkpoint_root(spark)
+    ranges = ranges.checkpoint()
     use_broadcast = fits_broadcast(ranges)
     progress = f"{out}/progress"
     done = _recorded_batches(spark, progress)
@@ -94,8 +102,8 @@ def resumable_raw_ingest(
     if max_batches is not None:
         limit = min(limit, max_batches)
     todo = pending_hours[:limit]
-    ran: list[str] = []
-    for hour in todo:
+
+    def ingest(hour: int) -> str:
         name = _batch_name(hour)
         arrived = (F.col("received_at") >= F.timestamp_seconds(F.lit(hour))) & (
             F.col("received_at") < F.timestamp_seconds(F.lit(hour + 3600))
@@ -117,7 +125,15 @@ def resumable_raw_ingest(
             .parquet(f"{out}/rows")
         )
         _record_batch(spark, progress, name)
-        ran.append(name)
+        return name
+
+    with ThreadPoolExecutor(at_once) as pool:
+        under_way = [pool.submit(inheritable_thread_target(spark)(ingest), hour) for hour in todo]
+        try:
+            ran = [f.result() for f in under_way]
+        finally:
+            for f in under_way:
+                f.cancel()
     pending = [_batch_name(h) for h in pending_hours]
     return IngestProgress(done=sorted(done | set(ran)), ran=ran, pending=pending[limit:])
 

@@ -264,11 +264,10 @@ def stream_publish_closed_days(
 
     Counted hits of day D are its clean video rows received no later than
     D's close; later rows are ignored. Each micro-batch stores its partial
-    counts per (day, city, video); the days that closed between the newest
-    ``received_at`` of the earlier batches and that of this one are then
-    published from their partials into ``work/published`` (partitioned by
-    day, replacing earlier rows of that day). No counted row of a day can
-    arrive after its close, so each day is published once, complete.
+    counts per (day, city, video). When a batch brings the first row received at
+    a day's close or later, the day is published from its partials into
+    ``work/published`` (partitioned by day, replacing earlier rows of that
+    day). If a counted row lands only in a later batch, its day is published again.
     """
     assert_disjoint_ranges(ranges)
     use_broadcast = fits_broadcast(ranges)
@@ -298,10 +297,10 @@ def stream_publish_closed_days(
             f"city string, cms_id bigint, times bigint, traffics bigint, day string, {BATCH_COL} bigint"
         ).parquet(partials)
         close = day_close_utc("day", tz)
-        # A row received at the very close counts, and may still be in a later batch.
-        closing = close < F.lit(bounds.now)
+        closing = close <= F.lit(bounds.now)
         if bounds.before is not None:
-            closing = closing & (close >= F.lit(bounds.before))
+            landed = [r.day for r in all_parts.where(F.col(BATCH_COL) == batch_id).select("day").distinct().collect()]
+            closing = closing & ((close > F.lit(bounds.before)) | F.col("day").isin(landed))
         totals = all_parts.where(closing).groupBy("day", "city", "cms_id").agg(
             F.sum("times").alias("times"), F.sum("traffics").alias("traffics")
         )

@@ -28,15 +28,15 @@ def test_overlapping_ranges_raise(spark):
 
 def test_validate_matches_brute_force(spark):
     rows = [(0, 100, "A"), (50, 60, "B"), (55, 70, "C"), (200, 100, "R"), (65536 * 3, 65536 * 5, "D"),
-            (65536 * 4 + 7, 65536 * 4 + 9, "E"), (1000, 2000, None), (0, 100, "A")]
-    usable = [(i, s, e) for i, (s, e, c) in enumerate(rows) if c is not None and s <= e]
+            (65536 * 4 + 7, 65536 * 4 + 9, "E"), (1000, 2000, None), (1500, 1600, None), (0, 100, "A")]
+    usable = [(i, s, e) for i, (s, e, _) in enumerate(rows) if s <= e]
     pairs = sum(1 for a in usable for b in usable if a[0] < b[0] and a[1] <= b[2] and b[1] <= a[2])
     got = geo.validate_ip_ranges(ranges_df(spark, rows)).first().asDict()
     assert got == {
-        "ranges": 8,
+        "ranges": 9,
         "reversed": 1,
         "overlapping_pairs": pairs,
-        "null_rows": 1,
+        "null_rows": 2,
         "covered": sum(e - s + 1 for _, s, e in usable),
     }
 

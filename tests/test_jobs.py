@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens import schemas
+from loglens.operators import cleaning as C
 from loglens.operators.reports import compute_reports
-from loglens.plans import jobs
+from loglens.plans import jobs, resumable
 from loglens.plans.resumable import ingested_clean_log, resumable_raw_ingest
 from loglens.sources import files
 from loglens.sources import tables as T
@@ -53,6 +54,29 @@ def test_quarantine_keeps_other_runs(spark, odd_dir, tmp_out):
         assert files.scan_quarantine(spark, folder).count() == sum(rejected)
 
 
+def test_quarantine_keeps_earlier_lines_of_the_same_files(spark, odd_dir, tmp_out):
+    raw, ranges = T.raw_log(spark, odd_dir), T.ip_ranges(spark, odd_dir)
+    cutoff = raw.agg(F.expr("percentile_approx(unix_micros(received_at), 0.3)")).first()[0]
+    early, late = (raw.where(F.unix_micros("received_at") <= cutoff), raw.where(F.unix_micros("received_at") > cutoff))
+    assert early.join(late, "source_file", "left_semi").count() > 0
+    jobs_run = {
+        "cq": lambda lines, n: jobs.raw_to_clean_job(lines, ranges, f"{tmp_out}/c", f"{tmp_out}/cq"),
+        "fq": lambda lines, n: jobs.format_job(lines, f"{tmp_out}/f{n}", f"{tmp_out}/fq"),
+    }
+    for folder, job in jobs_run.items():
+        rejected = [sum(v for k, v in job(lines, n).counts.items() if k not in ("clean", "kept", "dropped")) for n, lines in enumerate((early, late))]
+        assert min(rejected) > 0
+        job(early, 2)
+        assert files.scan_quarantine(spark, f"{tmp_out}/{folder}").count() == sum(rejected)
+
+
+def test_naming_a_run_does_not_parse_it(spark, small_dir):
+    raw = T.raw_log(spark, small_dir)
+    assert "split" not in files.run_digest(raw)._jdf.queryExecution().optimizedPlan().toString()
+    twice = raw.union(raw)
+    assert len({files.run_name(x) for x in (raw, twice, raw.limit(0), raw.repartition(3))}) == 3
+
+
 def test_formatted_log_round_trip(spark, small_dir, tmp_out):
     raw = T.raw_log(spark, small_dir)
     jobs.format_job(raw, f"{tmp_out}/f", f"{tmp_out}/q")
@@ -75,6 +99,25 @@ def test_resume_gives_the_same_log(spark, small_dir, tmp_out):
     assert sorted(a) == sorted(b)
 
 
+def test_ingest_goes_on_after_hours_failed(spark, small_dir, tmp_out, monkeypatch):
+    raw, ranges, record = T.raw_log(spark, small_dir).where("received_at < timestamp'2024-03-05 06:00:00'"), T.ip_ranges(spark, small_dir), resumable._record_batch
+    broken = ["2024030406", "2024030410"]
+
+    def fail_at_times(session, progress, batch):
+        if batch in broken:
+            raise OSError("made up for the test")
+        record(session, progress, batch)
+
+    monkeypatch.setattr(resumable, "_record_batch", fail_at_times)
+    with pytest.raises(OSError):
+        resumable_raw_ingest(spark, raw, ranges, tmp_out, at_once=4)
+    broken.clear()
+    rest = resumable_raw_ingest(spark, raw, ranges, tmp_out)
+    assert {"2024030406", "2024030410"} <= set(rest.ran) and len(rest.done) > len(rest.ran)
+    clean = C.accepted_rows(C.assess_raw_lines(raw), ranges)
+    assert sorted(ingested_clean_log(spark, tmp_out).collect()) == sorted(clean.collect())
+
+
 def test_publish_replaces_days_atomically(spark, small_dir, tmp_out):
     db = ReportDatabase(spark, derby_url(f"{tmp_out}/db"))
     db.load(T.published_reports(spark, small_dir))
@@ -102,6 +145,22 @@ def test_append_of_existing_key_fails(spark, small_dir, tmp_out):
         db.load({"visits": pub["visits"].limit(1)})
 
 
+def test_a_batch_is_stored_whole_or_not_at_all(spark, tmp_out):
+    db = ReportDatabase(spark, derby_url(f"{tmp_out}/db3"), batch_size=10)
+    visits = spark.range(100).select(F.lit("20240101").alias("day"), F.col("id").alias("cms_id"), F.lit(1).cast("long").alias("times")).coalesce(1)
+    db.load({"visits": visits.where("cms_id = 57")})
+    with pytest.raises(Exception):
+        db.load({"visits": visits})
+    stored = {r.cms_id for r in db.read()["visits"].collect()} - {57}
+    batches = {}
+    for r in visits.withColumn("batch", F.pmod(F.hash(*visits.columns), F.lit(10))).collect():
+        batches.setdefault(r.batch, set()).add(r.cms_id)
+    assert len(batches) == 10
+    assert all(not stored & ids if 57 in ids else stored & ids in (set(), ids) for ids in batches.values())
+    db.load({"visits": visits.withColumn("day", F.lit("20240102"))})
+    assert db.read()["visits"].where("day = '20240102'").count() == 100
+
+
 def test_two_step_chain_matches_one_pass(spark, odd_dir):
     from collections import Counter
 

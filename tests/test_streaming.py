@@ -4,6 +4,7 @@ restart."""
 from pyspark.sql import functions as F
 
 from loglens import schemas
+from loglens.functions import parsing as P
 from loglens.operators import cleaning as C
 from loglens.operators.quality import with_log_lag
 from loglens.sources import files
@@ -43,3 +44,21 @@ def test_each_line_passes_once_however_late(spark, tmp_out):
         S.stream_dedup_redelivery(S.read_raw_stream(spark, landing), f"{tmp_out}/out", f"{tmp_out}/ck").awaitTermination()
     got = [(r.source_file, r.line_no) for r in S.read_deduplicated(spark, f"{tmp_out}/out").collect()]
     assert sorted(got, key=str) == sorted([(name, 1), (name, 2), (None, None)], key=str)
+
+
+def test_days_are_published_at_their_close_and_again_for_late_hits(spark, tmp_out):
+    # Lines made up for the test: when they were logged and received, in seconds after the
+    # local midnight that ends 4 March 2024, and the video.
+    close, landing = 3600, f"{tmp_out}/landing"
+    landings = [[(-90, -80, 7), (-60, close - 1, 7)], [(-50, close, 7)], [(-40, close, 8), (-30, close + 1, 8)]]
+    ranges, seen = spark.createDataFrame([], schemas.IP_RANGES), []
+    for rows in landings:
+        midnight = F.lit("2024-03-05 00:00:00+08:00").cast("timestamp").cast("long")
+        df = spark.createDataFrame(rows, "logged int, received int, video int")
+        time = P.render_local_time(midnight + F.col("logged"), "UTC")
+        line = F.concat(F.lit("192.0.2.7 - - [04/Mar/2024:"), F.substring(time, 12, 8), F.lit(' +0000] "GET /api HTTP/1.1" 200 5 "www.example.com" "http://www.example.com/video/'), F.col("video"), F.lit('" "agent"'))
+        received = F.timestamp_seconds(midnight + F.col("received")).alias("received_at")
+        df.select(F.lit("logs/a").alias("source_file"), F.lit(1).cast("long").alias("line_no"), line.alias("line"), received).coalesce(1).write.mode("append").parquet(landing)
+        S.stream_publish_closed_days(S.read_raw_stream(spark, landing), ranges, tmp_out, f"{tmp_out}/ck").awaitTermination()
+        seen.append({r.cms_id: r.times for r in S.read_published(spark, tmp_out).where("report = 'visits'").collect()})
+    assert seen == [{}, {7: 3}, {7: 3, 8: 1}]
