@@ -11,9 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Token positions inside a raw access-log line split on single spaces:
-# client address, the two halves of the bracketed time, bytes sent, referrer.
+# client address, the two halves of the bracketed time, status, bytes sent, referrer.
 RAW_IP_TOKEN = 0
 RAW_TIME_TOKENS = (3, 4)
+RAW_STATUS_TOKEN = 8
 RAW_BYTES_TOKEN = 9
 RAW_URL_TOKEN = 11
 RAW_MIN_TOKENS = 12

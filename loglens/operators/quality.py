@@ -103,3 +103,13 @@ def mobile_hit_share(
         )
         .withColumn("share", F.col("mobile_lines") / F.col("lines"))
     )
+
+
+def failed_video_requests(raw: DataFrame) -> DataFrame:
+    """Per day and video: accepted hits, those that the server answered with an error
+    of the client's (4xx) or its own (5xx), and their share."""
+    hits = assess_raw_lines(raw).where((F.col("status") == CLEAN) & (F.col("cms_type") == "video"))
+    code = P.token(P.split_tokens("line"), P.RAW_STATUS_TOKEN)
+    counts = hits.select("day", "cms_id", code.alias("code")).groupBy("day", "cms_id").agg(
+        F.count(F.lit(1)).alias("hits"), *(F.count_if(F.col("code").rlike(f"^{kind}[0-9][0-9]$")).alias(name) for kind, name in ((4, "client_errors"), (5, "server_errors"))))
+    return counts.withColumn("share", (F.col("client_errors") + F.col("server_errors")) / F.col("hits"))

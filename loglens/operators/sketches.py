@@ -2,12 +2,13 @@
 heavy hitters, traffic quantiles and per-day samples.
 
 Spark's HyperLogLog++ and quantile summaries are mergeable aggregation
-buffers, so they run as partial + final aggregates like any count.
+buffers, so they run as partial + final aggregates like any count. Sketches of
+distinct clients can also be stored by day and merged for any period later.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.reports import filter_day_content
@@ -16,6 +17,8 @@ from loglens.operators.reports import filter_day_content
 DISTINCT_RSD = 0.01
 # Quantile accuracy: ranks are off by at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
+# Logarithm of the registers of a stored client sketch: 0.8% standard error in 16 kB.
+SKETCH_PRECISION = 14
 
 
 def approx_unique_clients_per_video_day(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -62,3 +65,34 @@ def sample_lines_per_day(clean: DataFrame, fraction: float = 0.01, seed: int = 2
     day is sampled uniformly at that rate); the same seed over the same
     input gives the same sample."""
     return clean.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def daily_client_sketches(clean: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
+    """One sketch of the distinct client texts for each day: ``clients, day``. Sketches
+    of several days merge, so a client seen on all of them counts once."""
+    return clean.groupBy("day").agg(F.hll_sketch_agg("ip", precision).alias("clients")).select("clients", "day")
+
+
+def store_client_sketches(clean: DataFrame, path: str, precision: int = SKETCH_PRECISION) -> None:
+    """Write the sketches of the days in ``clean``, replacing those days only."""
+    days = daily_client_sketches(clean, precision)
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def read_client_sketches(spark: SparkSession, path: str) -> DataFrame:
+    """The stored sketches; ``day`` stays a string."""
+    return spark.read.schema("clients binary, day string").parquet(path)
+
+
+def clients_per_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct clients for each pair of stored days, ends included:
+    ``from_day, to_day, clients``.
+
+    For each first day, the sketches merge one after the other in a window, so no pair
+    merges a sketch more than once.
+    """
+    days = sorted(r.day for r in sketches.select("day").distinct().collect())  # calendar days, one row each
+    starts = F.filter(F.array(*map(F.lit, days)).cast("array<string>"), lambda d: d <= F.col("day"))
+    opened = sketches.select(F.explode(starts).alias("from_day"), F.col("day").alias("to_day"), "clients")
+    upto = Window.partitionBy("from_day").orderBy("to_day").rowsBetween(Window.unboundedPreceding, 0)
+    return opened.select("from_day", "to_day", F.hll_sketch_estimate(F.hll_union_agg("clients").over(upto)).alias("clients"))

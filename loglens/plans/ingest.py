@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import parsing as P
 from loglens.operators import cleaning as C
-from loglens.operators import completeness, crawler, geo, quality
+from loglens.operators import bandwidth, completeness, crawler, geo, quality
 from loglens.operators.reports import daily_city_video_visits, filter_day_content, stacked_reports, top_videos_per_city
 from loglens.plans import jobs
 from loglens.plans.resumable import ingested_clean_log, resumable_raw_ingest
@@ -256,3 +256,13 @@ def reports_from_log_files(spark: SparkSession, log_folder: str, ranges: DataFra
     out = new_folder(spark, "from-log-files")
     jobs.raw_to_clean_job(files.scan_raw_log(spark, log_folder), ranges, f"{out}/clean", f"{out}/quarantine")
     return stacked_reports(files.scan_clean_log(spark, f"{out}/clean"))
+
+
+def failed_video_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each video's hits the server answered with an error."""
+    return quality.failed_video_requests(T.raw_log(spark, data_dir))
+
+
+def billable_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web server's monthly bandwidth as hosting providers bill it."""
+    return bandwidth.billable_bandwidth(T.raw_log(spark, data_dir))

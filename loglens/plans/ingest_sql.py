@@ -257,3 +257,43 @@ REPUBLISH_LATE_DAYS_SQL = _published_after(
         AND day IN (SELECT day FROM ({LATE_DAYS_TO_RERUN_SQL}) l)""",
     f"SELECT day FROM ({LATE_DAYS_TO_RERUN_SQL}) l",
 )
+
+FAILED_VIDEO_REQUESTS_SQL = f"""
+SELECT day, cms_id, count(*)::BIGINT AS hits,
+       count(*) FILTER (regexp_full_match(t[9], '4[0-9][0-9]'))::BIGINT AS client_errors,
+       count(*) FILTER (regexp_full_match(t[9], '5[0-9][0-9]'))::BIGINT AS server_errors,
+       count(*) FILTER (regexp_full_match(t[9], '[45][0-9][0-9]')) / count(*) AS share
+FROM ({RAW_STATUS_SQL}) s WHERE status = 'clean' AND cms_type = 'video' GROUP BY day, cms_id
+"""
+
+BILLABLE_BANDWIDTH_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT source_file, line_no, log_seconds + 28800 AS s,
+         coalesce(CASE WHEN regexp_full_match(t[10], '[0-9]+') THEN TRY_CAST(t[10] AS BIGINT) END, 0) AS bytes
+  FROM ({_RAW_PARSED}) p
+  WHERE len(t) >= 10 AND log_seconds IS NOT NULL AND regexp_full_match(source_file, 'logs/[^/]+/access\\.log\\.[0-9]{{10}}')),
+busy AS (
+  SELECT split_part(source_file, '/', 2) AS server, s // 300 AS slot, strftime(make_timestamp(any_value(s) * 1000000), '%Y%m') AS month,
+         day(last_day(make_timestamp(any_value(s) * 1000000)::DATE)) * 288 AS n, sum(bytes) AS bytes
+  FROM lines GROUP BY ALL),
+billed AS (
+  SELECT server, month, sum(bytes)::BIGINT AS total_bytes,
+         coalesce(list_sort(list(bytes), 'DESC')[any_value(n) // 20 + 1], 0)::BIGINT AS billed_bytes FROM busy GROUP BY server, month)
+SELECT *, billed_bytes * 8 / 300 / 1000000 AS mbit_per_second FROM billed
+"""
+
+STREAM_CLIENT_SESSIONS_SQL = f"""
+WITH visits AS (
+  SELECT DISTINCT ip, log_seconds AS s, time, cms_type, cms_id FROM ({RAW_STATUS_SQL}) x
+  WHERE status = 'clean' AND epoch_us(received_at) - log_seconds * 1000000 BETWEEN 0 AND 3600000000),
+cut AS (
+  SELECT *, s - lag(s) OVER w > 1800 AS new FROM visits WINDOW w AS (PARTITION BY ip ORDER BY s, cms_type, cms_id)),
+numbered AS (
+  SELECT *, sum(coalesce(new, true)::INTEGER) OVER (PARTITION BY ip ORDER BY s, cms_type, cms_id) AS session FROM cut)
+SELECT ip, min(time) AS session_start, max(time) AS session_end,
+       arg_min(cms_type, (s, cms_type, cms_id)) AS entry_type, arg_min(cms_id, (s, cms_type, cms_id)) AS entry_id,
+       arg_max(cms_type, (s, cms_type, cms_id)) AS exit_type, arg_max(cms_id, (s, cms_type, cms_id)) AS exit_id,
+       count(DISTINCT (cms_type, cms_id))::BIGINT AS contents
+FROM numbered GROUP BY ip, session
+HAVING max(s) * 1000000 + 5400000000 < (SELECT epoch_us(max(received_at)) FROM access_raw)
+"""

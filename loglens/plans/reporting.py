@@ -7,10 +7,10 @@ and returns the report as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglens.operators import audience, behaviour, insights, reports, sketches, trends
-from loglens.operators import geo
-from loglens.sources import mysqlfiles
+from loglens.operators import audience, behaviour, geo, insights, reports, shifts, sketches, trends
+from loglens.sources import clientlog, mysqlfiles
 from loglens.sources import tables as T
 from loglens.workspace import new_folder
 
@@ -18,6 +18,8 @@ from loglens.workspace import new_folder
 SQL_REPORT_DAY = "20240214"
 # Default report size of the top-n reports.
 TOP_N = 10
+# The shared proxy, whose lines are asked for most.
+LOOKUP_CLIENT = "10.77.4.9"
 
 
 def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,3 +223,22 @@ def export_reports_for_mysql(spark: SparkSession, data_dir: str) -> DataFrame:
     stacked = reports.stacked_reports(T.clean_log(spark, data_dir))
     mysqlfiles.write_load_files(stacked, new_folder(spark, "mysql-load"))
     return mysqlfiles.report_lines(stacked)
+
+
+def client_log_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of one client, from a copy of the log laid out for that."""
+    path = new_folder(spark, "client-log")
+    clientlog.append_client_log(T.clean_log(spark, data_dir), path)
+    return clientlog.client_lines(spark, path, LOOKUP_CLIENT)
+
+
+def clients_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clients of every period of days, from stored daily sketches."""
+    path = new_folder(spark, "client-sketches")
+    sketches.store_client_sketches(T.clean_log(spark, data_dir).where(F.col("day") != insights.FALLBACK_DAY), path)
+    return sketches.clients_per_period(sketches.read_client_sketches(spark, path))
+
+
+def city_load_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from which a city's video visits stay at another level."""
+    return shifts.city_load_shifts(T.clean_log(spark, data_dir))

@@ -242,3 +242,5 @@ SELECT coalesce(p.day, r.day) AS day, coalesce(p.cms_id, r.cms_id) AS cms_id, p.
 FROM p FULL OUTER JOIN r ON p.day = r.day AND p.cms_id = r.cms_id
 WHERE coalesce(p.day, r.day) IN (SELECT day FROM d) AND p.times IS DISTINCT FROM r.times
 """
+
+CLIENT_LOG_LOOKUP_SQL = "SELECT url, cms_type, cms_id, traffic, ip, city, time, day FROM clean_access WHERE ip = '10.77.4.9'"

@@ -31,6 +31,9 @@ CASES = [
     (ingest.tsv_reject_reasons, ingest_sql.TSV_REJECT_REASONS_SQL),
     (ingest.repeated_line_texts, ingest_sql.REPEATED_LINE_TEXTS_SQL),
     (ingest.merge_live_into_clean_log, ingest_sql.MERGE_LIVE_INTO_CLEAN_LOG_SQL),
+    (ingest.failed_video_requests, ingest_sql.FAILED_VIDEO_REQUESTS_SQL),
+    (ingest.billable_bandwidth, ingest_sql.BILLABLE_BANDWIDTH_SQL),
+    (reporting.client_log_lookup, reporting_sql.CLIENT_LOG_LOOKUP_SQL),
     (publishing.publish_day_reports, ingest_sql.PUBLISH_DAY_REPORTS_SQL),
     (publishing.publish_live_days_from_raw, ingest_sql.PUBLISH_LIVE_DAYS_FROM_RAW_SQL),
     (publishing.republish_late_days, ingest_sql.REPUBLISH_LATE_DAYS_SQL),

@@ -1,15 +1,18 @@
 """A stream over a landing folder gives the batch answer and survives a
 restart."""
 
+from duck_compare import duck_rows, norm
 from pyspark.sql import functions as F
 
 from loglens import schemas
 from loglens.functions import parsing as P
 from loglens.operators import cleaning as C
 from loglens.operators.quality import with_log_lag
+from loglens.plans.ingest_sql import STREAM_CLIENT_SESSIONS_SQL
 from loglens.sources import files
 from loglens.sources import tables as T
 from loglens.streaming import jobs as S
+from loglens.streaming import sessions
 
 
 def test_stream_clean_and_alerts_over_two_landings(spark, small_dir, tmp_out):
@@ -62,3 +65,15 @@ def test_days_are_published_at_their_close_and_again_for_late_hits(spark, tmp_ou
         S.stream_publish_closed_days(S.read_raw_stream(spark, landing), ranges, tmp_out, f"{tmp_out}/ck").awaitTermination()
         seen.append({r.cms_id: r.times for r in S.read_published(spark, tmp_out).where("report = 'visits'").collect()})
     assert seen == [{}, {7: 3}, {7: 3, 8: 1}]
+
+
+def test_sessions_are_told_once_after_they_ended(spark, small_dir, tmp_out):
+    raw = T.raw_log(spark, small_dir)
+    halves = raw.agg(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).first()[0]
+    for part in (raw.where(F.unix_micros("received_at") <= halves), raw.where(F.unix_micros("received_at") > halves)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_out}/landing")
+        sessions.stream_client_sessions(S.read_raw_stream(spark, f"{tmp_out}/landing"), f"{tmp_out}/out", f"{tmp_out}/ck").awaitTermination()
+    found = spark.read.schema(sessions.SESSIONS).parquet(f"{tmp_out}/out")
+    columns, expected = duck_rows(small_dir, STREAM_CLIENT_SESSIONS_SQL)
+    assert found.columns == columns
+    assert norm(map(tuple, found.collect())) == norm(expected)
