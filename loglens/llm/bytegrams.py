@@ -9,7 +9,7 @@ for each part.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 EDGE = 255
 PART_BYTES = 32 << 20
 SLICE_BYTES = 1 << 21
-#: Contexts shorter than this are not modelled: models fall back to equal chances.
+#: A model's codes are dealt by so many last bytes of their contexts, so that shorter contexts are spread over it.
 SHORTEST = 2
 #: Parts whose codes meet the same copy of the model.
 PARTS_AT_ONCE = 32
@@ -48,11 +48,11 @@ def byte_codes(texts: list[bytes], order: int) -> Stream:
     return found[np.cumsum(own[:n], dtype="i1") > 0], np.cumsum(sizes + 1)
 
 
-def slices(texts: list[bytes]) -> Iterator[list[bytes]]:
+def slices(texts: Iterable[bytes], most: int = SLICE_BYTES) -> Iterator[list[bytes]]:
     """Runs of texts of bounded size; a longer text is a run of its own."""
     held, size = [], 0
     for text in texts:
-        if held and size + len(text) > SLICE_BYTES:
+        if held and size + len(text) > most:
             yield held
             held, size = [], 0
         held.append(text)
@@ -106,7 +106,7 @@ def shard(code: Column) -> Column:
 
 
 def summaries(docs: DataFrame, model: DataFrame, features: Features, value: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
-              summary: Callable[[list[tuple[np.ndarray, np.ndarray]]], dict[str, np.ndarray]], schema: str, text: str = "text") -> DataFrame:
+              summary: Callable[[list[tuple[np.ndarray, np.ndarray]]], dict[str, np.ndarray]], schema: str, text: str = "text", part_bytes: int = PART_BYTES, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """What ``model`` (code, n) says about each row of ``docs``: its columns but the
     text, and those of ``schema``.
 
@@ -115,14 +115,14 @@ def summaries(docs: DataFrame, model: DataFrame, features: Features, value: Call
     of ``features``.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    parts = total // PART_BYTES + 1
+    parts = total // part_bytes + 1
     copies = -(-parts // PARTS_AT_ONCE)
     others = [c for c in docs.columns if c != text]
     dealt = docs.select(F.pmod(F.xxhash64(*others), F.lit(parts)).cast("int").alias("part"), F.struct(*others).alias("doc"), F.col(text).cast("binary").alias("text"))
 
     def distinct(table: pa.Table) -> pa.Table:
         held: list[np.ndarray] = []
-        for texts in slices([t or b"" for t in table.column("text").to_pylist()]):
+        for texts in slices((t.as_py() or b"" for t in table.column("text")), slice_bytes):
             held += [np.unique(codes) for codes, _ in features(texts)]
             if len(held) > 16:
                 held = [np.unique(np.concatenate(held))]
@@ -140,7 +140,7 @@ def summaries(docs: DataFrame, model: DataFrame, features: Features, value: Call
     def summed_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("code")
         codes, values = answers.column("code").to_numpy(), answers.column("value").to_numpy()
-        found = [summary([(lookup(codes, values, c).astype("f8"), ends) for c, ends in features(texts)]) for texts in slices([t or b"" for t in docs.column("text").to_pylist()])]
+        found = [summary([(lookup(codes, values, c).astype("f8"), ends) for c, ends in features(texts)]) for texts in slices((t.as_py() or b"" for t in docs.column("text")), slice_bytes)]
         kinds = {f.name: f.type for f in (pa.field(n, {"double": pa.float64(), "long": pa.int64()}[k]) for n, k in (x.split() for x in schema.split(", ")))}
         return pa.table({"doc": docs.column("doc"), **{n: pa.array(np.concatenate([f[n] for f in found]) if found else [], k) for n, k in kinds.items()}})
 

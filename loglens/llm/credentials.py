@@ -31,43 +31,39 @@ STRONG = 3
 MASK = "[secret]"
 
 
-def spans(text: Column, number: int) -> Column:
-    """Matches of one kind: array of (start, end, number), in code points.
-
-    The text between matches comes from splitting at them, so that lengths add up
-    to positions."""
-    kind, pattern, _ = KINDS[number]
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    lengths = F.transform(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match")),
-                          lambda x: F.struct(F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("match"), x["match"].alias("string")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,number:int,string:string>>").alias("found"))
-
-    def step(state: Column, piece: Column) -> Column:
-        begins = state["at"] + piece["gap"]
-        return F.struct((begins + F.coalesce(piece["match"], F.lit(0))).alias("at"), F.when(
-            piece["match"].isNotNull(), F.concat(state["found"], F.array(F.struct(
-                begins.alias("start"), (begins + piece["match"]).alias("end"), F.lit(number).alias("number"), piece["string"].alias("string")))))
-            .otherwise(state["found"]).alias("found"))
-
-    every = F.aggregate(lengths, start, step, lambda s: s["found"])
-    if kind == "assign":
-        every = F.filter(every, lambda x: F.length(F.regexp_extract(x["string"], pattern, 2)) >= 8)
-    return F.when(text.rlike(pattern), every)
+PART = "array<struct<number:int,gap:int,length:int,gap_bytes:int,bytes:int,counts:boolean,string:string>>"
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` of every row of ``docs`` (by default all) and
-    ``secrets``: array of (start, number, end, kind, string), sorted.
-
-    Null and empty texts have none. Repeated rows are each reported."""
-    keep = docs.columns if keep is None else keep
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    none = F.array().cast("array<struct<start:int,end:int,number:int,string:string>>")
-    parts = F.concat(*(F.coalesce(spans(text, i), none) for i in range(len(KINDS))))
-    # One row for the document, at the position before its text, and one for each part.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in keep)).alias("doc"), parts.alias("parts"))
-    own = F.array(F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("end"), F.lit(-1).alias("number"), F.lit(None).cast("string").alias("string")))
-    rows = rows.select("row", "doc", F.explode(F.concat(own, "parts")).alias("p")).select("row", F.when(F.col("p.number") < 0, F.col("doc")).alias("doc"), "p.*")
+def matches(text: Column, number: int) -> Column:
+    """Matches of one kind, each with the length of the text since the one before it, in
+    code points and in bytes. That text comes from splitting at the matches."""
+    kind, pattern, _ = KINDS[number]
+    found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    long_enough = (lambda x: F.length(F.regexp_extract(x, pattern, 2)) >= 8) if kind == "assign" else (lambda x: F.lit(True))
+    every = F.transform(F.filter(found, lambda x: x["match"].isNotNull()), lambda x: F.struct(
+        F.lit(number).alias("number"), F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("length"),
+        F.octet_length(x["gap"]).alias("gap_bytes"), F.octet_length(x["match"]).alias("bytes"), long_enough(x["match"]).alias("counts"), x["match"].alias("string")))
+    return F.coalesce(F.when(text.rlike(pattern), every), F.array().cast(PART))
+
+
+def found_secrets(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+    """Rows (doc, secrets): a struct of the columns ``keep``, and the secrets by start, as
+    :func:`find_secrets` has them. Each secret also tells its bytes, from ``at`` to
+    ``upto``, and where the text before it begins that no earlier secret covers (``free``)."""
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    parts = F.concat(*(matches(text, i) for i in range(len(KINDS))))
+    # One row for the document, in front, and one for each match. Only the first holds the document, so that
+    # its text isn't copied for each match.
+    doc = F.struct(*(F.col(f"`{c}`") for c in keep))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), doc.alias("doc"), parts.alias("parts"))
+    none = F.lit(None).cast(rows.schema["doc"].dataType)
+    own = F.array(F.struct(F.lit(-1), F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(True), F.lit(None).cast("string"))).cast(PART)
+    every = F.concat(F.transform(own, lambda p: F.struct(F.col("doc"), p.alias("p"))), F.transform("parts", lambda p: F.struct(none.alias("doc"), p.alias("p"))))
+    rows = rows.select("row", F.posexplode(every).alias("n", "x")).select("row", "x.doc", "n", "x.p.*")
+    # Lengths add up to positions.
+    upto = Window.partitionBy("row", "number").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({"end": F.sum(F.col("gap") + F.col("length")).over(upto).cast("int"), "upto": F.sum(F.col("gap_bytes") + F.col("bytes")).over(upto).cast("int")})
+    rows = rows.where("counts").withColumns({"start": F.when(F.col("number") < 0, -1).otherwise(F.col("end") - F.col("length")), "at": F.col("upto") - F.col("bytes")})
 
     role = F.get(F.array(*(F.lit(r) for _, _, r in KINDS)), F.col("number"))
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-REACH, REACH)
@@ -79,25 +75,36 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None
     completed = (F.col("number") < STRONG) | (any_role > own_role) | (strong > 0)
     kind = F.get(F.array(*(F.lit(k) for k, _, _ in KINDS)), F.col("number"))
     linked = rows.withColumn("reported", F.when(F.col("number") >= 0, completed)).withColumn("kind", F.when(F.col("number") >= 0, kind))
-    found = F.collect_list(F.when(F.col("reported"), F.struct("start", "number", "end", "kind", "string")))
-    return (linked.groupBy("row").agg(F.max_by("doc", F.col("number") < 0).alias("doc"), F.array_sort(found).alias("secrets"))
-            .select(*(F.col("doc").getField(c).alias(c) for c in keep), "secrets"))
+    before = Window.partitionBy("row").orderBy("start", "number").rowsBetween(Window.unboundedPreceding, -1)
+    linked = linked.withColumn("free", F.coalesce(F.max(F.when(F.col("reported"), F.col("upto"))).over(before), F.lit(0)))
+    found = F.collect_list(F.when(F.col("reported"), F.struct("start", "number", "end", "kind", "string", "at", "upto", "free")))
+    # A list skips nulls and so takes up the document once; other aggregates would copy it for each row.
+    return linked.groupBy("row").agg(F.collect_list("doc").alias("docs"), F.array_sort(found).alias("secrets")).select(F.get("docs", F.lit(0)).alias("doc"), "secrets")
 
 
-def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret in the texts replaced by a mark; spans that
-    overlap become one mark. All rows and columns stay."""
-    found, text = find_secrets(docs, text_col), F.col(text_col)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+def find_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of every row of ``docs`` (by default all) and
+    ``secrets``: array of (start, number, end, kind, string, ...), sorted.
 
-    def step(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
-            apart, F.concat(state["done"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(MASK)))
-            .otherwise(state["done"]).alias("done"))
+    Null and empty texts have none. Repeated rows are each reported. A column that is
+    itself named ``secrets`` gives way. Work grows in proportion to a text's secrets."""
+    keep = [c for c in (docs.columns if keep is None else keep) if c != "secrets"]
+    return found_secrets(docs, text_col, keep).select(*(F.col("doc").getField(c).alias(c) for c in keep), "secrets")
 
-    masked = F.aggregate("secrets", start, step, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("secrets") > 0, masked).otherwise(text)).select(*docs.columns)
+
+def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with every secret in the texts replaced by a mark; spans that
+    overlap become one mark. All rows and columns stay, whatever their names."""
+    found = found_secrets(docs, text_col, docs.columns)
+    own = {c: F.col("doc").getField(c) for c in docs.columns}
+    # The text before each secret and after the last one, as ranges of bytes, which need no search for their place.
+    apart = F.transform(F.filter("secrets", lambda x: x["at"] >= x["free"]), lambda x: F.struct(x["free"].alias("start"), (x["at"] - x["free"]).alias("length")))
+    rest = F.struct(F.array_max(F.transform("secrets", lambda x: x["upto"])).alias("start"), F.octet_length(own[text_col]).alias("length"))
+    ranges = F.concat(apart, F.array(rest))
+    # Inside an array, the text becomes bytes once and not once for each range.
+    kept = F.transform(F.array(own[text_col].cast("binary")), lambda data: F.transform(ranges, lambda x: F.substring(data, x["start"] + 1, x["length"]).cast("string")))
+    masked = F.when(F.size("secrets") > 0, F.array_join(F.flatten(kept), MASK)).otherwise(own[text_col])
+    return found.select(*(masked.alias(c) if c == text_col else own[c].alias(c) for c in docs.columns))
 
 
 def span_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,10 +114,10 @@ def span_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def written(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
 
-    found = find_secrets(docs, text_col, [id_col])
+    found = found_secrets(docs, text_col, [id_col])
     count = {k: F.size(F.filter("secrets", _is(k))).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")}
     base = F.filter("secrets", lambda x: x["number"] < 3)
-    return found.select(F.col(id_col).alias("doc_id"), *count.values(), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+    return found.select(F.col("doc").getField(id_col).alias("doc_id"), *count.values(), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
 
 
 def _is(kind: str):

@@ -205,12 +205,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Rows (doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans), one for each
     row of ``docs``; ``spans`` are the removed byte ranges of the UTF-8 text.
 
-    Null texts count as empty. Ids are meant to be unique: if one repeats, what is
-    found in one of its texts goes from all of them. Rows without an id come before
-    all others.
+    Null texts count as empty. Rows without an id come before all others. Rows that
+    share an id are documents of their own, in the order of their texts.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return remove_from_unique(docs)
+    folder = new_folder(docs.sparkSession, "numbered")
+    (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+     .select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").write.parquet(folder))
+    numbered = docs.sparkSession.read.parquet(folder)
+    found = remove_from_unique(numbered.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    return found.join(numbered.select("row", "doc_id"), "row").select("doc_id", *(c for c in found.columns if c != "row"))
+
+
+def remove_from_unique(docs: DataFrame) -> DataFrame:
+    """``remove_repeats`` for rows (doc_id, text) whose ids don't repeat."""
+    spark = docs.sparkSession
     lowest = F.lit(LOWEST)
 
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

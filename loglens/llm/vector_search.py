@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 1 << 14
 QUERIES = 1 << 13
-#: Quantised components are smaller than this in size, so that scores fit 64 bits.
-LIMIT = 1 << 27
+#: Quantised components are smaller than this in size. The index adds bits of any number; only
+#: the scores it ends with may need more than the 64 bits of a long.
+LIMIT = 1 << 59
+#: Scores travel in two parts, so that those too large for a long are ranked as well.
+LOW_BITS = 62
 
 
 class BitSlices:
@@ -105,9 +108,9 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 20, scale: int =
     floor(scale * x), ties to smaller ids.
 
     Vectors that are null or empty, hold null or non-finite parts or parts of a
-    quantised size over 2^27 take no part, nor do rows without an id. Vectors are
-    compared with those of the same length. Of rows that repeat an id the greatest
-    vector counts.
+    quantised size over 2^59 take no part, nor do rows without an id. Scores that
+    exceed a long are ranked, and given as null. Vectors are compared with those of the
+    same length. Of rows that repeat an id the greatest vector counts.
     """
     value = F.col(vector_col).cast("array<double>")
     usable = F.forall(value, lambda x: x.isNotNull() & (F.abs(x) * scale < LIMIT))
@@ -126,17 +129,20 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 20, scale: int =
     def search(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
         index, asked = table.filter(pa.array(~asks)).sort_by("id"), table.filter(pa.array(asks))
-        found: list[list[np.ndarray]] = [[], [], []]
+        found: list[list[np.ndarray]] = [[], [], [], []]
         if len(index) and len(asked):
             ids, values = index.column("id").to_numpy(), integers(index.column("v"))
-            slices = BitSlices(values)
+            slices, largest = BitSlices(values), int(np.abs(values).max()) * values.shape[1]
             for query_id, query in zip(asked.column("id").to_numpy(), integers(asked.column("v"))):
                 at = int(np.searchsorted(ids, query_id))
                 top = slices.top(query, k, at if at < len(ids) and ids[at] == query_id else -1)
-                for column, x in zip(found, (np.full(len(top), query_id), ids[top], values[top] @ query)):
-                    column.append(x)
-        return pa.table({c: pa.array(np.concatenate(x) if x else [], pa.int64()) for c, x in zip(("query_id", "vec_id", "score"), found)})
-
-    best = meeting.groupBy("width", "block", "part").applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+                kind = "i8" if largest * int(np.abs(query).max()) < 1 << 63 else object
+                score = values[top].astype(kind) @ query.astype(kind)
+                for column, x in zip(found, (np.full(len(top), query_id), ids[top], score >> LOW_BITS, score & (1 << LOW_BITS) - 1)):
+                    column.append(x.astype("i8"))
+        return pa.table({c: pa.array(np.concatenate(x) if x else [], pa.int64()) for c, x in zip(("query_id", "vec_id", "high", "low"), found)})
+
+    best = meeting.groupBy("width", "block", "part").applyInArrow(search, "query_id long, vec_id long, high long, low long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("high"), F.desc("low"), "vec_id"))
+    score = F.when(F.col("high").between(-2, 1), F.col("high") * (1 << LOW_BITS) + F.col("low"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score.alias("score"))

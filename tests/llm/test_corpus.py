@@ -173,13 +173,36 @@ def test_weak_parts_complete_each_other(spark):
     assert [found[i] for i in range(len(texts))] == [*map(list, sets[:4]), [], [], [], []]
 
 
-def test_byte_model_is_a_distribution(texts):
-    corpus = [(t or "").encode() for t in texts.values()]
+def plain_chance(counts, context, byte):
+    """The probability of a byte by prediction by partial matching, step by step."""
+    chance, out = 1.0, set()
+    for order in range(ppm.ORDER, -1, -1):
+        seen = {b: n for (c, b), n in counts[order].items() if c == context[len(context) - order:] and b not in out}
+        if seen:
+            total = sum(seen.values())
+            if byte in seen:
+                return chance * (seen[byte] - 0.5) / total
+            chance *= len(seen) / 2 / total
+        out |= set(seen)
+    return chance / max(1, 256 - len(out))
+
+
+def test_byte_model_equals_a_plain_one(spark, texts):
+    corpus = [(t or "").encode()[:500] for t in texts.values()]
     codes, n = np.unique(byte_codes(corpus, ppm.ORDER)[0], return_counts=True)
-    for context in (b"abcde", b"ccccc", b"zzzab", b"zzzzz"):
+    short = ppm.short_contexts(spark.createDataFrame(zip(codes.tolist(), n.tolist()), "code long, n long"))
+    counts = [{} for _ in range(ppm.ORDER + 1)]
+    for code, times in zip(codes.tolist(), n.tolist()):
+        whole = code.to_bytes(ppm.ORDER + 1, "big")
+        for order, own in enumerate(counts):
+            key = (whole[ppm.ORDER - order:-1], whole[-1])
+            own[key] = own.get(key, 0) + times
+    for context in (b"abcde", b"ccccc", b"zzzab", b"zzzzb", b"zzzzz", b"\xff" * 5):
         shard = codes >> 8 & 0xFFFF == int.from_bytes(context[-2:], "big")
         wanted = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert abs((10 ** ppm.log_probabilities(codes[shard], n[shard], wanted)).sum() - 1) < 1e-9
+        found = 10 ** ppm.log_probabilities(codes[shard], n[shard], wanted, short)
+        assert abs(found.sum() - 1) < 1e-9
+        assert np.allclose(found, [plain_chance(counts, context, b) for b in range(256)])
 
 
 def test_text_probabilities(docs, texts):
@@ -247,3 +270,53 @@ def test_repeated_passages(docs, no_docs, texts):
         runs = len(re.findall("1+", "".join("01"[int(g)] for g in gone)))
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, got[i].kept_sha256) == (len(data), gone.sum(), runs, hashlib.sha256(kept).hexdigest())
     assert repeats.remove_repeats(no_docs).count() == 0
+
+
+def test_vectors_with_large_components_are_found(spark):
+    draw = np.random.default_rng(2)
+    rows = draw.integers(-9, 9, (40, 4)).astype("f8")
+    rows[3, 1], rows[20, 0], rows[21, 0], rows[22, 2] = 2.0**22, -5e9, 3e15, 2.0**40
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in vector_search.top_by_inner_product(table, lambda i: i % 10 == 0, 6).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    whole = [[int(x) * 64 for x in v] for v in rows]
+    for q in range(0, 40, 10):
+        scores = [(-sum(a * b for a, b in zip(v, whole[q])), i) for i, v in enumerate(whole) if i != q]
+        assert got[q] == [(i, -s if -(1 << 63) <= -s < 1 << 63 else None) for s, i in sorted(scores)[:6]]
+
+
+def test_documents_that_share_an_id_are_told_apart(spark):
+    draw = random.Random(9)
+    texts = ["".join(draw.choices("abcdef", k=n)) for n in (500, 700, 300)]
+    rows = [(1, texts[0]), (5, texts[1]), (5, texts[2] + texts[0][:200]), (7, texts[2]), (None, "x"), (None, "y" * 99)]
+    got = {(r.doc_id, r.n_bytes): r.n_removed for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(1, 500): 0, (5, 700): 0, (5, 500): 200, (7, 300): 300, (None, 1): 0, (None, 99): 0}
+
+
+def test_texts_full_of_secrets(spark):
+    # All credentials here are made up for the test.
+    draw, pieces, masked = random.Random(4), [], []
+    for i in range(20_000):
+        pieces += [draw.choice(["é", "plain ", "\n"]), f"token=abcdefgh{i}", " "]
+        masked += [pieces[-3], "[secret]", " "]
+    text = "".join(pieces)
+    frame = spark.createDataFrame([(1, text, "a", 3)], "doc_id long, text string, secrets string, row int")
+    row = credentials.mask_secrets(frame).first()
+    assert row.text == "".join(masked) and (row.secrets, row.row) == ("a", 3)
+    base = [f"assign:{m.start()}:{m.end()}" for m in re.finditer(r"token=[a-z0-9]+", text)]
+    assert credentials.span_report(frame).first().base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+
+
+def test_base_spans_equal_regular_expressions(spark):
+    # Random characters of which made-up credentials consist.
+    draw = random.Random(11)
+    words = ["password", "API_KEY", "token", "é", "=", ":", " ", "'", '"', "AKIA", "Q7Q7", "abcdef0123456789", "hunter2hunter2", "-", "\n", "secret", "user=", "/"]
+    texts = ["".join(draw.choices(words, k=draw.randint(0, 60))) for _ in range(400)]
+    patterns = {"assign": (credentials.ASSIGN.replace("(?i)", ""), re.I | re.A), "access": ("AKIA[A-Z0-9]+", 0), "hex": ("[0-9a-f]+", 0)}
+    least = {"assign": 8, "access": 16, "hex": 32}
+    got = {r.doc_id: r for r in credentials.span_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        found = sorted((m.start(), n, f"{kind}:{m.start()}:{m.end()}") for n, (kind, (pattern, flags)) in enumerate(patterns.items())
+                       for m in re.finditer(pattern, text, flags) if len(m[2] if kind == "assign" else m[0]) >= least[kind])
+        assert got[i].base_sha256 == hashlib.sha256(",".join(x for *_, x in found).encode()).hexdigest()
