@@ -65,8 +65,13 @@ def summed(found: list[Stream]) -> Stream:
     """One list of (codes, counts) out of several."""
     if len(found) == 1:
         return found[0]
-    code, at = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
-    return code, np.bincount(at, np.concatenate([n for _, n in found]), len(code)).astype("i8")
+    code, n = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+    if not len(code):
+        return code, n
+    order = np.argsort(code)
+    code, n = code[order], n[order]
+    first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
+    return code[first], np.add.reduceat(n, first)
 
 
 def lookup(codes: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -83,14 +88,15 @@ def by_context(codes: np.ndarray, values: np.ndarray) -> Stream:
     return context, np.add.reduceat(values, first) if len(codes) else values
 
 
-def counts(docs: DataFrame, features: Features, text: str = "text") -> DataFrame:
+def counts(docs: DataFrame, features: Features, text: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Rows (code, n) over all texts. Tasks sum up before they send."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Stream] = []
         for batch in batches:
-            for texts in slices([t or b"" for t in batch.column(0).to_pylist()]):
+            for texts in slices((t.as_py() or b"" for t in batch.column(0)), slice_bytes):
                 held += [np.unique(codes, return_counts=True) for codes, _ in features(texts)]
-                if len(held) > 16:
+                # The sums so far come first; each merge at most doubles them.
+                if sum(len(codes) for codes, _ in held[1:]) > max(1 << 20, len(held[0][0])):
                     held = [summed(held)]
         if held:
             code, n = summed(held)

@@ -21,7 +21,7 @@ from loglens.workspace import new_folder
 
 ORDER = 5
 #: Words and byte contexts of a text take much more room than its bytes, so parts and slices are smaller than usual.
-PART_BYTES, SLICE_BYTES = 24 << 20, 1 << 20
+PART_BYTES, SLICE_BYTES = 16 << 20, 1 << 20
 #: The code of the end that follows each text's words.
 END = -1
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -116,7 +116,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     folder = new_folder(spark, "language-model")
-    counts(docs.where(~F.col("held_out")), features).write.parquet(folder)
+    counts(docs.where(~F.col("held_out")), features, slice_bytes=SLICE_BYTES).write.parquet(folder)
     model = spark.read.parquet(folder)
     words = model.where("code < 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds, short = int(words[0]), int(words[1]), short_contexts(model)
