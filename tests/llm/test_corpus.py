@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from loglens.llm import bpe, credentials, mixing, ppm, quality, repeats, simhash, token_files, vector_dedup, vector_search
 from loglens.llm.bytegrams import byte_codes, per_text
+from loglens.llm.words import library_words
 from loglens.workspace import new_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part int, cell long"
@@ -66,6 +67,19 @@ def test_token_files_follow_the_library(spark, docs, no_docs, texts, tokenizer_f
     assert token_files.read_token_files(spark, folder).count() == 0
 
 
+def test_random_texts_get_the_ids_of_the_library(tokenizer_file):
+    """Made-up texts with control characters, capitals, combining marks and special tokens."""
+    choice = random.Random(5)
+    parts = [*"abcXYZ019 '._-,\t\n\r\x0b\x0c\x00\x1c\x1f\x7f\x85\xa0\u00e9\u00c9\u0130\u017f\u0149\u0300\u0301\u3000\u4e2d\u03a9\u03c3\u03c2\U0001f600<|>", "<|endoftext|>", "don't", "WE'LL", "  "]
+    texts = ["".join(choice.choices(parts, k=choice.randint(0, 30))) for _ in range(5000)]
+    library = Tokenizer.from_file(tokenizer_file)
+    library.no_truncation()
+    library.no_padding()
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    for words in library_words(tokenizer_file), bpe.byte_pairs(tokenizer_file).words:
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.ids(t.encode() for t in texts)] == want
+
+
 def test_byte_pairs_equal_the_library(spark, docs, texts, tokenizer_file):
     tokenizer, own = Tokenizer.from_file(tokenizer_file), bpe.byte_pairs(tokenizer_file)
     odd = ["ΟΔΟΣ İstanbul ſ", "a<|endoftext|>b", "éa ́b", "\x1c x\x85y", "it's WE'LL 12345", "x" * 3000, "日本語 👍🏽"]
