@@ -12,6 +12,8 @@ Exactly-once output comes from two patterns:
   replaces its own files instead of adding a second copy;
 * aggregations run in ``update`` mode and each batch's changed rows are
   stored the same way; :func:`latest_rows` reads the newest value per key.
+  Some batches also take over what earlier ones stored, so that a reader
+  needs few of them however long the stream has run.
 
 Window state is bounded by watermarks wherever the result allows dropping
 late rows; the per-day report queries keep one counter per
@@ -20,6 +22,8 @@ late rows; the per-day report queries keep one counter per
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +37,8 @@ from loglens.operators.quality import with_log_lag
 from loglens.operators.reports import stack_reports, top_videos_per_city
 
 BATCH_COL = "stream_batch"
+# Every so many batches, one batch takes over the changes stored by those before it.
+BATCHES_MERGED = 16
 # Rows passed by the deduplication, with their partition columns.
 _PASSED = StructType([*schemas.RAW_LOG.fields, StructField("file_hour", StringType()), StructField(BATCH_COL, LongType())])
 
@@ -57,14 +63,42 @@ def _write_batch(df: DataFrame, batch_id: int, path: str, partition_by: tuple[st
     )
 
 
+def batches_held(batch_id: int) -> int:
+    """How many batches up to this one its files stand for: the highest power of
+    ``BATCHES_MERGED`` that divides the number of the batch."""
+    held = 1
+    while batch_id and batch_id % (held * BATCHES_MERGED) == 0:
+        held *= BATCHES_MERGED
+    return held
+
+
+def batches_to_read(newest: int) -> list[int]:
+    """The few batches whose files stand for all up to ``newest``."""
+    found = []
+    while newest >= 0:
+        found.append(newest)
+        newest -= batches_held(newest)
+    return found
+
+
+def _stored_changes(df: DataFrame, first: int = 0, end: int | None = None) -> DataFrame:
+    """The rows of an update-mode sink that stand for the batches from ``first`` to before ``end``."""
+    stored = {int(f.rsplit(f"{BATCH_COL}=", 1)[1].split("/")[0]) for f in df.inputFiles()}
+    newest = max((b for b in stored if end is None or b < end), default=-1)
+    return df.where(F.col(BATCH_COL).isin([b for b in batches_to_read(newest) if b >= first]))
+
+
+def _newest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COL))
+    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", BATCH_COL)
+
+
 def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The newest row per key of an update-mode sink written by batches."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COL))
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", BATCH_COL)
+    return _newest_per_key(_stored_changes(reader.parquet(path)), keys)
 
 
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -143,8 +177,14 @@ def stream_late_line_alerts(
     return _run(late.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
 
 
-def _update_sink(agg: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+def _update_sink(agg: DataFrame, keys: list[str], out_path: str, checkpoint: str) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
+        held = batches_held(batch_id)
+        if held > 1:
+            schema = StructType([*batch.schema.fields, StructField(BATCH_COL, LongType())])
+            stored = batch.sparkSession.read.schema(schema).parquet(out_path)
+            earlier = _stored_changes(stored, batch_id - held + 1, batch_id)
+            batch = _newest_per_key(earlier.unionByName(batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))), keys)
         _write_batch(batch, batch_id, out_path)
 
     return _run(agg.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
@@ -156,18 +196,18 @@ def stream_reject_monitor(
     checkpoint: str,
     site_prefix: str = P.DEFAULT_SITE_PREFIX,
     tz: str = P.DEFAULT_TZ,
-    delay: str = "10 minutes",
 ) -> StreamingQuery:
-    """Rejected rows per five minutes of arrival time and reason."""
+    """Rejected rows per five minutes of arrival time and reason. Rows that land
+    out of order count however late they are: the state is one counter for each
+    window and reason, some thousand a day at most."""
     assessed = C.assess_raw_lines(raw_stream, site_prefix, tz)
     rejects = assessed.where(F.col("status").isin(*C.RAW_REASONS))
     agg = (
-        rejects.withWatermark("received_at", delay)
-        .groupBy(F.window("received_at", "5 minutes").alias("w"), F.col("status").alias("reason"))
+        rejects.groupBy(F.window("received_at", "5 minutes").alias("w"), F.col("status").alias("reason"))
         .agg(F.count(F.lit(1)).alias("lines"))
         .select(F.col("w.start").alias("window_start"), "reason", "lines")
     )
-    return _update_sink(agg, out_path, checkpoint)
+    return _update_sink(agg, ["window_start", "reason"], out_path, checkpoint)
 
 
 def stream_video_visits_5min(
@@ -200,7 +240,7 @@ def stream_video_visits_5min(
             "hits",
         )
     )
-    return _update_sink(agg, out_path, checkpoint)
+    return _update_sink(agg, ["window", "cms_id"], out_path, checkpoint)
 
 
 def stream_unique_clients_per_hour(
@@ -213,7 +253,7 @@ def stream_unique_clients_per_hour(
     agg = hours.groupBy("hour").agg(
         F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("ip", rsd).cast("bigint").alias("clients")
     )
-    return _update_sink(agg, out_path, checkpoint)
+    return _update_sink(agg, ["hour"], out_path, checkpoint)
 
 
 def stream_city_video_counts(
@@ -233,7 +273,7 @@ def stream_city_video_counts(
     )
     located = enrich_ip_city(rows, ranges, broadcast=use_broadcast)
     agg = located.groupBy("day", "city", "cms_id").agg(F.count(F.lit(1)).alias("times"))
-    return _update_sink(agg, out_path, checkpoint)
+    return _update_sink(agg, ["day", "city", "cms_id"], out_path, checkpoint)
 
 
 def current_city_top3(spark: SparkSession, counts_path: str, n: int = 3) -> DataFrame:
@@ -274,6 +314,10 @@ def stream_publish_closed_days(
     spark = raw_stream.sparkSession
     partials, published, marks = f"{work}/partials", f"{work}/published", f"{work}/arrivals"
 
+    def newest_arrival(batch_id: int) -> datetime | None:
+        """When the newest row of all batches up to this one was received."""
+        return spark.read.schema("newest timestamp").parquet(f"{marks}/{BATCH_COL}={batch_id}").first().newest
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _clean_batch(batch, ranges, use_broadcast, site_prefix, tz)
         counted = rows.where(
@@ -285,22 +329,20 @@ def stream_publish_closed_days(
             F.count(F.lit(1)).alias("times"), F.sum("traffic").cast("bigint").alias("traffics")
         )
         _write_batch(part, batch_id, partials, ("day",))
-        _write_batch(batch.agg(F.max("received_at").alias("newest")), batch_id, marks)
-        seen = spark.read.schema(f"newest timestamp, {BATCH_COL} bigint").parquet(marks)
-        bounds = seen.agg(
-            F.max(F.when(F.col(BATCH_COL) < batch_id, F.col("newest"))).alias("before"),
-            F.max("newest").alias("now"),
-        ).first()
-        if bounds.now is None:
+        before = newest_arrival(batch_id - 1) if batch_id else None
+        newest = F.greatest(F.max("received_at"), F.lit(before).cast("timestamp"))
+        _write_batch(batch.agg(newest.alias("newest")), batch_id, marks)
+        now = newest_arrival(batch_id)
+        if now is None:
             return
         all_parts = spark.read.schema(
             f"city string, cms_id bigint, times bigint, traffics bigint, day string, {BATCH_COL} bigint"
         ).parquet(partials)
         close = day_close_utc("day", tz)
-        closing = close <= F.lit(bounds.now)
-        if bounds.before is not None:
+        closing = close <= F.lit(now)
+        if before is not None:
             landed = [r.day for r in all_parts.where(F.col(BATCH_COL) == batch_id).select("day").distinct().collect()]
-            closing = closing & ((close > F.lit(bounds.before)) | F.col("day").isin(landed))
+            closing = closing & ((close > F.lit(before)) | F.col("day").isin(landed))
         totals = all_parts.where(closing).groupBy("day", "city", "cms_id").agg(
             F.sum("times").alias("times"), F.sum("traffics").alias("traffics")
         )

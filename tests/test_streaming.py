@@ -67,6 +67,40 @@ def test_days_are_published_at_their_close_and_again_for_late_hits(spark, tmp_ou
     assert seen == [{}, {7: 3}, {7: 3, 8: 1}]
 
 
+def test_few_batches_stand_for_all():
+    assert S.batches_to_read(15) == list(range(15, -1, -1))
+    assert S.batches_to_read(18) == [18, 17, 16, 0]
+    assert S.batches_to_read(256 + 33) == [289, 288, 272, 256, 0]
+    assert max(len(S.batches_to_read(n)) for n in range(16**3)) == 3 * 15 + 1
+
+
+def test_running_counts_survive_restarts_and_merged_batches(spark, small_dir, tmp_out, monkeypatch):
+    monkeypatch.setattr(S, "BATCHES_MERGED", 2)
+    raw, ranges = T.raw_log(spark, small_dir), T.ip_ranges(spark, small_dir)
+    landing = f"{tmp_out}/landing"
+    # Rows land in no order of time, six files before the restart and three after it.
+    parts = raw.withColumn("part", F.pmod(F.hash("line_no", "source_file"), F.lit(9)))
+    for some, files_landed in ((F.col("part") < 6, 6), (F.col("part") >= 6, 3)):
+        parts.where(some).repartitionByRange(files_landed, "part").drop("part").write.mode("append").parquet(landing)
+        for query in (
+            S.stream_reject_monitor(S.read_raw_stream(spark, landing, 1), f"{tmp_out}/rejects", f"{tmp_out}/ck1"),
+            S.stream_city_video_counts(S.read_raw_stream(spark, landing, 1), ranges, f"{tmp_out}/cities", f"{tmp_out}/ck2"),
+            S.stream_unique_clients_per_hour(S.read_raw_stream(spark, landing, 1), f"{tmp_out}/hours", f"{tmp_out}/ck3"),
+        ):
+            query.awaitTermination()
+
+    assessed = C.assess_raw_lines(raw)
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 300) * 300)
+    rejects = assessed.where(F.col("status").isin(*C.RAW_REASONS)).groupBy(start, "status").count()
+    assert sorted(S.latest_rows(spark, f"{tmp_out}/rejects", ["window_start", "reason"]).collect()) == sorted(rejects.collect())
+    videos = C.accepted_rows(assessed, ranges).where("cms_type = 'video'").groupBy("day", "city", "cms_id").count()
+    counts = S.latest_rows(spark, f"{tmp_out}/cities", ["day", "city", "cms_id"])
+    assert counts.exceptAll(videos).count() == videos.exceptAll(counts).count() == 0
+    kept = C.normalize_log_time(C.extract_log_fields(C.filter_content_hits(raw)))
+    hours = kept.groupBy(F.substring("time", 1, 13)).count()
+    assert sorted(S.latest_rows(spark, f"{tmp_out}/hours", ["hour"]).select("hour", "lines").collect()) == sorted(hours.collect())
+
+
 def test_sessions_are_told_once_after_they_ended(spark, small_dir, tmp_out):
     raw = T.raw_log(spark, small_dir)
     halves = raw.agg(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).first()[0]
