@@ -94,10 +94,7 @@ def strip_quotes(text: Column) -> Column:
 
 def bracketed(text: Column) -> Column:
     """Text between the first '[' and the last ']', or '' when absent."""
-    start = F.instr(text, "[")
-    end = F.length(text) - F.instr(F.reverse(text), "]") + 1
-    ok = (start > 0) & (F.instr(F.reverse(text), "]") > 0) & (end > start)
-    return F.when(ok, F.substring(text, start + 1, end - start - 1)).otherwise(F.lit(""))
+    return F.regexp_extract(text, r"(?s)\[(.*)\]", 1)
 
 
 def log_instant_seconds(raw_time: Column) -> Column:

@@ -95,6 +95,15 @@ def fence(df: DataFrame, keep: list[str], computed: list[str]) -> DataFrame:
     return df.select(*keep, packed)
 
 
+def with_log_seconds(raw: DataFrame) -> DataFrame:
+    """Add ``log_seconds``: the epoch second at which each raw line was logged,
+    or null when its time is unreadable. Filters on it don't parse the line again."""
+    tokens = _raw_tokens("line")
+    t3, t4 = P.RAW_TIME_TOKENS
+    logged = P.log_instant_seconds(F.concat_ws(" ", P.token(tokens, t3), P.token(tokens, t4)))
+    return fence(raw.withColumn("log_seconds", logged), raw.columns, ["log_seconds"])
+
+
 def assess_raw_lines(
     raw: DataFrame,
     site_prefix: str = P.DEFAULT_SITE_PREFIX,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import parsing as P
-from loglens.operators.cleaning import CLEAN, DROPPED, assess_formatted_lines, assess_raw_lines, is_long_enough
+from loglens.operators.cleaning import CLEAN, DROPPED, assess_formatted_lines, assess_raw_lines, is_long_enough, with_log_seconds
 
 
 def redelivered_rows(raw: DataFrame) -> DataFrame:
@@ -42,10 +42,7 @@ def with_log_lag(raw: DataFrame, tz: str = P.DEFAULT_TZ) -> DataFrame:
     """Rows with a readable access time, plus ``log_seconds`` (epoch
     seconds of the logged instant), ``log_time`` (rendered in ``tz``),
     ``day`` and ``lag`` (whole seconds from logging to receipt, floored)."""
-    toks = P.split_tokens("line", " ")
-    t3, t4 = P.RAW_TIME_TOKENS
-    secs = P.log_instant_seconds(F.concat_ws(" ", P.token(toks, t3), P.token(toks, t4)))
-    timed = raw.where(is_long_enough("line")).withColumn("log_seconds", secs).where(F.col("log_seconds").isNotNull())
+    timed = with_log_seconds(raw.where(is_long_enough("line"))).where(F.col("log_seconds").isNotNull())
     received = F.floor(F.unix_micros("received_at") / F.lit(1_000_000)).cast("bigint")
     log_time = P.render_local_time(F.col("log_seconds"), tz)
     return timed.withColumns(

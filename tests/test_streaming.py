@@ -37,6 +37,11 @@ def test_stream_clean_and_alerts_over_two_landings(spark, small_dir, tmp_out):
     assert schemas.CLEAN_COLUMNS == files.scan_clean_log(spark, f"{tmp_out}/clean").columns
 
 
+def test_late_lines_are_found_with_one_parse_of_their_time(spark, small_dir):
+    late = with_log_lag(T.raw_log(spark, small_dir)).where(F.col("lag") > 3600).select("log_time", "lag")
+    assert late._jdf.queryExecution().optimizedPlan().toString().count(P.LOG_TIME_PATTERN) == 1
+
+
 def test_each_line_passes_once_however_late(spark, tmp_out):
     # Made-up lines for the test; the second landing brings an old copy and an old line that is new.
     name, landing = "logs/a/access.log.2024030401", f"{tmp_out}/landing"
