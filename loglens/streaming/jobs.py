@@ -223,10 +223,7 @@ def stream_video_visits_5min(
     ``lateness`` behind the newest log time are dropped, which bounds the
     window state. Windows are shown as ``yyyy-MM-dd HH:mm`` in ``tz``."""
     assert_disjoint_ranges(ranges)
-    toks = P.split_tokens("line", " ")
-    t3, t4 = P.RAW_TIME_TOKENS
-    secs = P.log_instant_seconds(F.concat_ws(" ", P.token(toks, t3), P.token(toks, t4)))
-    rows = C.assess_raw_lines(raw_stream, site_prefix, tz).withColumn("log_seconds", secs)
+    rows = C.assess_raw_lines(C.with_log_seconds(raw_stream), site_prefix, tz)
     hits = rows.where(
         (F.col("status") == C.CLEAN) & (F.col("cms_type") == "video") & F.col("log_seconds").isNotNull()
     ).withColumn("log_ts", F.timestamp_seconds("log_seconds"))
