@@ -25,10 +25,7 @@ def client_sessions(raw_stream: DataFrame, gap_seconds: int = 1800, lateness_sec
     So each row also tells the time at which it came; these marks move the watermark
     and take no part in the sessions.
     """
-    t3, t4 = P.RAW_TIME_TOKENS
-    tokens = P.split_tokens("line", " ")
-    logged = F.timestamp_seconds(P.log_instant_seconds(F.concat_ws(" ", P.token(tokens, t3), P.token(tokens, t4))))
-    rows = C.assess_raw_lines(raw_stream, site_prefix, tz).withColumn("logged", logged)
+    rows = C.assess_raw_lines(C.with_log_seconds(raw_stream), site_prefix, tz).withColumn("logged", F.timestamp_seconds("log_seconds"))
     lag = F.unix_micros("received_at") - F.unix_micros("logged")
     counts = (F.col("status") == C.CLEAN) & lag.between(0, lateness_seconds * 1_000_000)
     visit = F.struct(F.col("logged").alias("at"), "logged", "ip", "cms_type", "cms_id")
