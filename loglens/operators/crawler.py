@@ -1,7 +1,7 @@
 """Telling automated crawlers from people by how a client uses the site.
 
-Per-client behaviour features are one grouped aggregate over the raw log
-(partial + final, so a busy proxy is combined map-side); a gradient-boosted
+Per-client behaviour features are grouped aggregates over the raw log; a busy
+proxy is combined where its lines are read. A gradient-boosted
 tree model from Spark ML learns from hand-labelled clients and scores every
 client. Training data is one row per labelled client, so it stays small
 however large the log grows.
@@ -36,6 +36,8 @@ FEATURES = [
 ]
 # Clients with at least this many lines are scored even without a label.
 BUSY_LINES = 20
+# Lines whose clients one task describes, about; a client with more is spread over tasks.
+LINES_PER_PART = 100_000
 
 
 def share(cond) -> F.Column:
@@ -43,9 +45,30 @@ def share(cond) -> F.Column:
     return F.avg(F.when(cond, 1.0).otherwise(0.0))
 
 
-def client_features(raw: DataFrame, tz: str = P.DEFAULT_TZ) -> DataFrame:
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("lines"),
+        share(F.col("agent").rlike(AUTOMATION_PATTERN)).alias("automation_share"),
+        share(F.col("agent").contains("Mozilla")).alias("browser_share"),
+        share(F.col("referrer") == '"-"').alias("no_referrer_share"),
+        share(P.contains_any(F.col("referrer"))).alias("content_share"),
+        F.approx_count_distinct("referrer").alias("urls"),
+        F.approx_count_distinct("agent").alias("agents"),
+        share(F.col("status") == "200").alias("ok_share"),
+        F.approx_count_distinct("arrival_hour").alias("hours"),
+        share(F.col("hour") < 6).alias("night_share"),
+        F.avg(F.coalesce(F.col("bytes"), F.lit(0))).alias("mean_bytes"),
+    )
+
+
+def client_features(raw: DataFrame, tz: str = P.DEFAULT_TZ, lines_per_part: int = LINES_PER_PART) -> DataFrame:
     """One row per client address (token 0 of lines with at least 12
-    tokens): line count and behaviour shares."""
+    tokens): line count and behaviour shares.
+
+    Distinct counts take over a kilobyte per client while they are made. So
+    clients are dealt to as many parts as the log needs, whatever their number.
+    The few with more lines than a part holds are summed up where their lines are.
+    """
     toks = P.split_tokens("line", " ")
     agent = F.concat_ws(" ", F.slice(toks, P.RAW_URL_TOKEN + 2, 1 << 20))
     referrer = P.token(toks, P.RAW_URL_TOKEN)
@@ -60,19 +83,10 @@ def client_features(raw: DataFrame, tz: str = P.DEFAULT_TZ) -> DataFrame:
         F.date_format(F.col("received_at"), "yyyyMMddHH").alias("arrival_hour"),
         hour.alias("hour"),
     )
-    agg = rows.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("lines"),
-        share(F.col("agent").rlike(AUTOMATION_PATTERN)).alias("automation_share"),
-        share(F.col("agent").contains("Mozilla")).alias("browser_share"),
-        share(F.col("referrer") == '"-"').alias("no_referrer_share"),
-        share(P.contains_any(F.col("referrer"))).alias("content_share"),
-        F.approx_count_distinct("referrer").alias("urls"),
-        F.approx_count_distinct("agent").alias("agents"),
-        share(F.col("status") == "200").alias("ok_share"),
-        F.approx_count_distinct("arrival_hour").alias("hours"),
-        share(F.col("hour") < 6).alias("night_share"),
-        F.avg(F.coalesce(F.col("bytes"), F.lit(0))).alias("mean_bytes"),
-    )
+    parts = 1 + raw.count() // lines_per_part
+    heavy = rows.groupBy("ip").count().where(F.col("count") > lines_per_part).select("ip")
+    light = rows.join(F.broadcast(heavy), "ip", "left_anti").repartition(parts, "ip")
+    agg = _summed(light).unionByName(_summed(rows.join(F.broadcast(heavy), "ip", "left_semi")))
     return agg.select(
         "ip",
         "lines",

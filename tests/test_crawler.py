@@ -25,6 +25,14 @@ def test_held_out_auc(spark, data_root):
     assert out.count() == out.select("ip").distinct().count()
 
 
+def test_clients_are_dealt_to_parts_and_busy_ones_spread(spark, small_dir):
+    raw = T.raw_log(spark, small_dir)
+    whole, dealt = (crawler.client_features(raw, lines_per_part=n) for n in (10**9, 20))
+    assert whole.where("lines > 20").count() > 0
+    assert dealt.rdd.getNumPartitions() >= raw.count() // 20
+    assert dealt.exceptAll(whole).count() == whole.exceptAll(dealt).count() == 0
+
+
 def test_visits_without_crawlers_matches_brute_force(spark, small_dir):
     from collections import Counter
 
