@@ -128,7 +128,11 @@ def stream_raw_to_clean(
     use_broadcast = fits_broadcast(ranges)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _clean_batch(batch, ranges, use_broadcast, site_prefix, tz).persist()
+        # Both outputs come from one parse. Only what they need is kept for it: the text of rejected lines alone.
+        rows = _clean_batch(batch, ranges, use_broadcast, site_prefix, tz).where(F.col("status") != C.DROPPED)
+        rejected = F.col("status") != C.CLEAN
+        source = [F.when(rejected, F.col(c)).alias(c) for c in ("source_file", "line_no", "line")]
+        rows = rows.select(*schemas.CLEAN_COLUMNS, "status", *source).persist()
         try:
             good = rows.where(F.col("status") == C.CLEAN).select(*schemas.CLEAN_COLUMNS)
             _write_batch(good, batch_id, clean_path, ("day",))
