@@ -40,7 +40,7 @@ BATCH_COL = "stream_batch"
 # Every so many batches, one batch takes over the changes stored by those before it.
 BATCHES_MERGED = 16
 # Rows passed by the deduplication, with their partition columns.
-_PASSED = StructType([*schemas.RAW_LOG.fields, StructField("file_hour", StringType()), StructField(BATCH_COL, LongType())])
+_PASSED = StructType([*schemas.RAW_LOG.fields, StructField("file_day", StringType()), StructField(BATCH_COL, LongType())])
 
 
 def read_raw_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -146,21 +146,26 @@ def stream_raw_to_clean(
 def stream_dedup_redelivery(raw_stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Pass each (source_file, line_no) once, however late it or its copies arrive.
 
-    What has passed is stored by the hour in the log file's name, and a batch is
-    compared with the stored lines of its own hours only, so no state is kept and
-    nothing is dropped for being late. :func:`read_deduplicated` reads the result.
+    What has passed is stored by the day in the log file's name, and a batch is
+    compared with the stored lines of its own days only, so no state is kept and
+    nothing is dropped for being late. Late lines touch most hours of a day, so
+    a folder for each hour would hold many tiny files. :func:`read_deduplicated`
+    reads the result.
     """
-    spark, keys = raw_stream.sparkSession, ["source_file", "line_no"]
+    spark, keys = raw_stream.sparkSession, ["line_no", "source_file"]
+    # Stored lines come first among the copies of a line.
+    copies = Window.partitionBy(*keys).orderBy("arrived")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hour = F.regexp_extract("source_file", r"\.(\d+)$", 1)
-        new = batch.withColumn("file_hour", F.when(hour != "", hour).otherwise("none")).dropDuplicates(keys)
+        day = F.regexp_extract("source_file", r"\.(\d{8})\d*$", 1)
+        rows = batch.withColumns({"file_day": F.when(day != "", day).otherwise("none"), "arrived": F.lit(True)})
         if batch_id > 0:
             # Rows that this batch wrote before a restart don't count: they are replaced.
-            hours = [r.file_hour for r in new.select("file_hour").distinct().collect()]
-            passed = spark.read.schema(_PASSED).parquet(out_path).where(F.col("file_hour").isin(hours) & (F.col(BATCH_COL) < batch_id)).select(*keys)
-            new = new.join(passed, [new[c].eqNullSafe(passed[c]) for c in keys], "left_anti")
-        _write_batch(new, batch_id, out_path, ("file_hour",))
+            days = [r.file_day for r in rows.select("file_day").distinct().collect()]
+            passed = spark.read.schema(_PASSED).parquet(out_path).where(F.col("file_day").isin(days) & (F.col(BATCH_COL) < batch_id))
+            rows = rows.unionByName(passed.select(*keys, F.lit(False).alias("arrived")), allowMissingColumns=True)
+        first = rows.withColumn("earlier", F.lag("arrived").over(copies)).where(F.col("arrived") & F.col("earlier").isNull())
+        _write_batch(first.drop("arrived", "earlier"), batch_id, out_path, ("file_day",))
 
     return _run(raw_stream.writeStream.foreachBatch(handle), checkpoint)
 

@@ -54,6 +54,16 @@ def test_each_line_passes_once_however_late(spark, tmp_out):
     assert sorted(got, key=str) == sorted([(name, 1), (name, 2), (None, None)], key=str)
 
 
+def test_lines_of_one_day_are_stored_together(spark, tmp_out):
+    # Made-up lines for the test, from each hour of one day.
+    hours = spark.range(24).select(F.format_string("logs/a/access.log.20240304%02d", "id").alias("source_file"), F.lit(1).cast("long").alias("line_no"), F.lit("x").alias("line"), F.timestamp_seconds(F.lit(9)).alias("received_at"))
+    hours.coalesce(1).write.parquet(f"{tmp_out}/landing")
+    S.stream_dedup_redelivery(S.read_raw_stream(spark, f"{tmp_out}/landing"), f"{tmp_out}/out", f"{tmp_out}/ck").awaitTermination()
+    passed = spark.read.parquet(f"{tmp_out}/out")
+    assert passed.count() == 24
+    assert len({f.rsplit("/", 1)[0] for f in passed.inputFiles()}) == 1
+
+
 def test_days_are_published_at_their_close_and_again_for_late_hits(spark, tmp_out):
     # Lines made up for the test: when they were logged and received, in seconds after the
     # local midnight that ends 4 March 2024, and the video.
