@@ -45,6 +45,15 @@ def share(cond) -> F.Column:
     return F.avg(F.when(cond, 1.0).otherwise(0.0))
 
 
+def busiest_clients(rows: DataFrame, lines: int, max_lines: int) -> list[str]:
+    """The clients with more than ``max_lines`` of the ``lines`` in ``rows``, or more than a
+    ten-thousandth of them, and maybe some others. A task keeps 10,000 counters
+    at most for it, however many clients there are."""
+    if lines <= max_lines:
+        return []
+    return rows.select("ip").freqItems(["ip"], max(max_lines / lines, 1e-4)).first()[0]
+
+
 def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("ip").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -83,10 +92,10 @@ def client_features(raw: DataFrame, tz: str = P.DEFAULT_TZ, lines_per_part: int
         F.date_format(F.col("received_at"), "yyyyMMddHH").alias("arrival_hour"),
         hour.alias("hour"),
     )
-    parts = 1 + raw.count() // lines_per_part
-    heavy = rows.groupBy("ip").count().where(F.col("count") > lines_per_part).select("ip")
-    light = rows.join(F.broadcast(heavy), "ip", "left_anti").repartition(parts, "ip")
-    agg = _summed(light).unionByName(_summed(rows.join(F.broadcast(heavy), "ip", "left_semi")))
+    lines = raw.count()
+    heavy = F.col("ip").isin(busiest_clients(rows, lines, lines_per_part))
+    light = rows.where(~heavy).repartition(1 + lines // lines_per_part, "ip")
+    agg = _summed(light).unionByName(_summed(rows.where(heavy)))
     return agg.select(
         "ip",
         "lines",

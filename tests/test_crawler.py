@@ -33,6 +33,15 @@ def test_clients_are_dealt_to_parts_and_busy_ones_spread(spark, small_dir):
     assert dealt.exceptAll(whole).count() == whole.exceptAll(dealt).count() == 0
 
 
+def test_busiest_clients_are_found_without_counting_every_client(spark):
+    # Made-up addresses for the test: two busy clients among 50,000 with one line each.
+    one, busy = spark.range(50_000).select(F.format_string("c%d", "id").alias("ip")), spark.range(20_000)
+    rows = one.union(busy.select(F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("ip"))).repartition(8)
+    found = crawler.busiest_clients(rows, 70_000, 4_000)
+    assert {"a", "b"} <= set(found) and len(found) <= 70_000 // 4_000
+    assert crawler.busiest_clients(rows, 70_000, 70_000) == []
+
+
 def test_visits_without_crawlers_matches_brute_force(spark, small_dir):
     from collections import Counter
 
