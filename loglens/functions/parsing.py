@@ -7,6 +7,8 @@ None of them depends on the session time zone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,15 +50,16 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_tokens(line: Column | str, sep: str = " ") -> Column:
-    """Split on one literal separator character, keeping empty tokens.
+def split_tokens(line: Column | str, sep: str = " ", limit: int = -1) -> Column:
+    """Split on one literal separator character, keeping empty tokens. With a
+    ``limit`` there are at most so many, and the last one holds the rest of the line.
 
     A null line behaves like an empty one (a single empty token). Space
     and tab are passed as themselves, which the JVM splits without a
     regular-expression engine; other characters are escaped.
     """
     pattern = sep if sep in (" ", "\t") else "\\" + sep
-    return F.split(F.coalesce(col_of(line), F.lit("")), pattern, -1)
+    return F.split(F.coalesce(col_of(line), F.lit("")), pattern, limit)
 
 
 def token(tokens: Column, i: int) -> Column:
@@ -89,12 +92,14 @@ def contains_any(text: Column, keywords=CONTENT_KEYWORDS) -> Column:
 
 def strip_quotes(text: Column) -> Column:
     """Remove every double quote."""
-    return F.translate(text, '"', "")
+    return F.replace(text, F.lit('"'), F.lit(""))
 
 
 def bracketed(text: Column) -> Column:
     """Text between the first '[' and the last ']', or '' when absent."""
-    return F.regexp_extract(text, r"(?s)\[(.*)\]", 1)
+    # Most texts are one pair of brackets, for which no regular expression is needed.
+    whole = text.startswith("[") & text.endswith("]")
+    return F.when(whole, F.substring(text, F.lit(2), F.length(text) - 2)).otherwise(F.regexp_extract(text, r"(?s)\[(.*)\]", 1))
 
 
 def log_instant_seconds(raw_time: Column) -> Column:
@@ -110,8 +115,13 @@ def log_instant_seconds(raw_time: Column) -> Column:
 def render_local_time(epoch_seconds: Column, tz: str = DEFAULT_TZ) -> Column:
     """Render an epoch-seconds value as ``yyyy-MM-dd HH:mm:ss`` wall time in
     ``tz``, independent of the session zone."""
-    utc_wall = F.timestamp_add("SECOND", epoch_seconds, F.expr(_EPOCH_NTZ))
-    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
+    offset = re.fullmatch(r"([+-])(0\d|1[0-7]):([0-5]\d)", tz)
+    if offset:
+        # A fixed offset is added as seconds, which is faster than looking the zone up for each row.
+        sign, hours, minutes = offset.groups()
+        local = F.timestamp_add("SECOND", epoch_seconds + int(f"{sign}{int(hours) * 3600 + int(minutes) * 60}"), F.expr(_EPOCH_NTZ))
+    else:
+        local = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.timestamp_add("SECOND", epoch_seconds, F.expr(_EPOCH_NTZ)))
     # A zone-less timestamp cast to text is rendered as yyyy-MM-dd HH:mm:ss
     # without passing through the session zone (whole seconds only).
     return local.cast("string")
@@ -125,7 +135,7 @@ def normalize_log_time(raw_time: Column, tz: str = DEFAULT_TZ) -> Column:
 
 def day_of(time_text: Column) -> Column:
     """``yyyyMMdd`` from ``yyyy-MM-dd HH:mm:ss`` text, without validation."""
-    return F.translate(F.substring_index(time_text, " ", 1), "-", "")
+    return F.replace(F.substring_index(time_text, " ", 1), F.lit("-"), F.lit(""))
 
 
 def content_path(url: Column, site_prefix: str = DEFAULT_SITE_PREFIX) -> Column:

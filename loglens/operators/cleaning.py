@@ -29,7 +29,8 @@ TSV_REASONS = (P.MISSING_FIELD, P.BAD_TRAFFIC, P.BAD_CMS_ID)
 
 
 def _raw_tokens(line: Column | str = "line") -> Column:
-    return P.split_tokens(line, " ")
+    """The tokens that fields are read from; what follows them stays in one piece."""
+    return P.split_tokens(line, " ", P.RAW_MIN_TOKENS + 1)
 
 
 def is_long_enough(line: Column | str = "line") -> Column:

@@ -105,3 +105,17 @@ def test_tokens_keep_empty_fields(spark):
     assert got == [3, 1, 1]
     got_tsv = [r[0] for r in df.select(F.size(P.split_tokens("line", "\t"))).collect()]
     assert got_tsv == [1, 1, 4]
+
+
+def test_fixed_offsets_need_no_zone_lookup(spark):
+    df = spark.createDataFrame([(0,), (1709654400,), (-90061,), (None,)], "s bigint")
+    for offset, zone in (("+08:00", "Asia/Singapore"), ("-03:30", "GMT-03:30"), ("+00:00", "UTC")):
+        fixed = df.where("s is null or s > 1000000000").select(P.render_local_time(F.col("s"), offset))
+        assert fixed.collect() == df.where("s is null or s > 1000000000").select(P.render_local_time(F.col("s"), zone)).collect()
+        assert "convert_timezone" not in fixed._jdf.queryExecution().optimizedPlan().toString()
+    assert [r[0] for r in df.select(P.render_local_time(F.col("s"), "+08:00")).collect()] == ["1970-01-01 08:00:00", "2024-03-06 00:00:00", "1969-12-31 06:58:59", None]
+
+
+def test_bracketed_text(spark):
+    texts = ["[a b]", "x[a]b]c", "[", "[]", "]a[", "[[a]]", "[a\nb]", "", None]
+    assert one_col(spark, texts, P.bracketed) == ["a b", "a]b", "", "", "", "[a]", "a\nb", "", None]
