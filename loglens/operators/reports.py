@@ -146,12 +146,18 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
 
 def stacked_reports(clean: DataFrame, n_city: int = 3) -> DataFrame:
     """The three reports of every day, stacked as by :func:`stack_reports`, from
-    one scan of the clean log.
+    one scan of the clean log."""
+    return stacked_from_counts(report_counts(clean), n_city)
 
-    Hits are counted by day, city and video once. These counts are ranked as they
-    are and also summed over the cities, which gives visits and traffic.
+
+def stacked_from_counts(counts: DataFrame, n_city: int = 3) -> DataFrame:
+    """The three reports, stacked, from one scan of hits and bytes by day, city and
+    video, as :func:`report_counts` gives them or in several parts for each.
+
+    The counts are summed and ranked for each city and also summed over the cities,
+    which gives visits and traffic.
     """
-    levels = report_counts(clean).groupingSets([["day", "cms_id"], ["day", "city", "cms_id"]], "day", "city", "cms_id").agg(
+    levels = counts.groupingSets([["day", "cms_id"], ["day", "city", "cms_id"]], "day", "city", "cms_id").agg(
         F.grouping("city").alias("_all"), F.sum("times").alias("times"), F.sum("traffics").alias("traffics")
     )
     ranked = rank_within(levels, ["_all", "day", "city"], [F.desc("times"), F.asc("cms_id")], "times_rank")

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -34,7 +34,7 @@ from loglens.functions import parsing as P
 from loglens.operators import cleaning as C
 from loglens.operators.geo import assert_disjoint_ranges, enrich_ip_city, fits_broadcast
 from loglens.operators.quality import with_log_lag
-from loglens.operators.reports import stack_reports, top_videos_per_city
+from loglens.operators.reports import stacked_from_counts, top_videos_per_city
 
 BATCH_COL = "stream_batch"
 # Every so many batches, one batch takes over the changes stored by those before it.
@@ -325,7 +325,10 @@ def stream_publish_closed_days(
         return spark.read.schema("newest timestamp").parquet(f"{marks}/{BATCH_COL}={batch_id}").first().newest
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _clean_batch(batch, ranges, use_broadcast, site_prefix, tz)
+        # The newest arrival is noted while the lines pass, so that they are read once.
+        seen = Observation()
+        passing = batch.observe(seen, F.max(F.unix_micros("received_at")).alias("newest"))
+        rows = _clean_batch(passing, ranges, use_broadcast, site_prefix, tz)
         counted = rows.where(
             (F.col("status") == C.CLEAN)
             & (F.col("cms_type") == "video")
@@ -336,8 +339,8 @@ def stream_publish_closed_days(
         )
         _write_batch(part, batch_id, partials, ("day",))
         before = newest_arrival(batch_id - 1) if batch_id else None
-        newest = F.greatest(F.max("received_at"), F.lit(before).cast("timestamp"))
-        _write_batch(batch.agg(newest.alias("newest")), batch_id, marks)
+        newest = F.greatest(F.timestamp_micros(F.lit(seen.get["newest"]).cast("bigint")), F.lit(before).cast("timestamp"))
+        _write_batch(spark.range(0, 1, 1, 1).select(newest.alias("newest")), batch_id, marks)
         now = newest_arrival(batch_id)
         if now is None:
             return
@@ -349,17 +352,8 @@ def stream_publish_closed_days(
         if before is not None:
             landed = [r.day for r in all_parts.where(F.col(BATCH_COL) == batch_id).select("day").distinct().collect()]
             closing = closing & ((close > F.lit(before)) | F.col("day").isin(landed))
-        totals = all_parts.where(closing).groupBy("day", "city", "cms_id").agg(
-            F.sum("times").alias("times"), F.sum("traffics").alias("traffics")
-        )
-        hits = totals.select("day", "city", "cms_id", "times", "traffics")
-        reports = {
-            "visits": hits.groupBy("day", "cms_id").agg(F.sum("times").cast("bigint").alias("times")),
-            "traffic": hits.groupBy("day", "cms_id").agg(F.sum("traffics").cast("bigint").alias("traffics")),
-            "city": top_videos_per_city(hits.select("day", "city", "cms_id", F.col("times").cast("bigint")), 3),
-        }
         (
-            stack_reports(reports)
+            stacked_from_counts(all_parts.where(closing))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")

@@ -3,6 +3,7 @@
 import pytest
 
 from duck_compare import duck_rows, norm
+from loglens.operators import reports as R
 from loglens.plans import ingest, ingest_sql, publishing, reporting, reporting_sql
 
 CASES = [
@@ -68,3 +69,11 @@ def test_report_scan_prunes_and_pushes_down(spark, small_dir):
 def test_city_top3_uses_window_group_limit(spark, small_dir):
     plan = reporting.top_videos_per_city(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_counts_may_come_in_several_parts(spark):
+    whole = [("20240304", "a", 1, 5, 50), ("20240304", "a", 2, 4, 9), ("20240304", "b", 1, 1, 1)]
+    parts = [("20240304", "a", 1, 2, 20), ("20240304", "a", 1, 3, 30), *whole[1:]]
+    schema = "day string, city string, cms_id bigint, times bigint, traffics bigint"
+    wanted = R.stack_reports(R.reports_from_counts(spark.createDataFrame(whole, schema))).collect()
+    assert sorted(R.stacked_from_counts(spark.createDataFrame(parts, schema)).collect(), key=str) == sorted(wanted, key=str)
